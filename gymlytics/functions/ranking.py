@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,13 +18,19 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
     its partition is read from monotonically_increasing_id, and the partition offsets
     (one row per partition, so a size-bounded broadcast) are added. `order` must be a
     total order (end it with a key) so the numbering is deterministic.
+
+    The range partitioner samples with a seed tied to the RDD, so two separately planned
+    copies of the same partitioning may draw different bounds. The partitioned rows are
+    therefore persisted once and both the partition counts and the numbering read that
+    copy (a lost block is recomputed from the same shuffle, hence the same bounds).
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     mid = "_gp_mid"
     ranked = (df.repartitionByRange(n, *order)
                 .sortWithinPartitions(*order)
-                .withColumn(mid, F.monotonically_increasing_id()))
+                .withColumn(mid, F.monotonically_increasing_id())
+                .persist(StorageLevel.MEMORY_AND_DISK))
     part = F.shiftright(F.col(mid), _LOCAL_BITS)
     local = F.col(mid) - F.shiftleft(part, _LOCAL_BITS)
     counts = ranked.groupBy(part.alias("_gp_part")).agg(F.count(F.lit(1)).alias("_gp_n"))

@@ -129,3 +129,42 @@ def lookup_members_by_key(member_changes: DataFrame, members: DataFrame) -> Data
     return (keys.join(m, "customer_id", "left")
             .select("customer_id", F.coalesce("found", F.lit(False)).alias("found"),
                     "first_name", "last_name", "age", "birth_date", "country"))
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, for the default (empty) search,
+# used to test the jobs above.
+ORDER_DETAILS_SQL = """
+SELECT o.order_id, c.first_name || ' ' || c.last_name AS customer_name,
+       e.first_name || ' ' || e.last_name AS employee_name, o.description, o.price, o.amount,
+       o.order_date
+FROM order_lines o JOIN members c USING (customer_id) JOIN staff e USING (employee_id)
+"""
+
+LIST_CUSTOMERS_SQL = """
+SELECT ROW_NUMBER() OVER (ORDER BY customer_id) AS position, customer_id, first_name, last_name,
+       age, birth_date, country
+FROM members
+"""
+
+LIST_ORDERS_SQL = """
+SELECT ROW_NUMBER() OVER (ORDER BY o.order_id) AS position, o.order_id,
+       c.first_name || ' ' || c.last_name AS customer_name,
+       e.first_name || ' ' || e.last_name AS employee_name, o.description, o.price, o.amount,
+       o.order_date
+FROM order_lines o JOIN members c USING (customer_id) JOIN staff e USING (employee_id)
+"""
+
+NAME_DIRECTORY_SQL = """
+SELECT 'customer' AS kind, customer_id AS id, first_name || ' ' || last_name AS label,
+       ROW_NUMBER() OVER (ORDER BY last_name, customer_id) AS position FROM members
+UNION ALL
+SELECT 'employee', employee_id, first_name || ' ' || last_name,
+       ROW_NUMBER() OVER (ORDER BY last_name, employee_id) FROM staff
+"""
+
+LOOKUP_MEMBERS_BY_KEY_SQL = """
+SELECT k.customer_id, m.customer_id IS NOT NULL AS found, m.first_name, m.last_name, m.age,
+       m.birth_date, m.country
+FROM (SELECT DISTINCT customer_id FROM member_changes WHERE customer_id IS NOT NULL) k
+LEFT JOIN members m USING (customer_id)
+"""

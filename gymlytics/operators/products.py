@@ -101,3 +101,54 @@ def product_price_changes(order_lines: DataFrame) -> DataFrame:
             .filter(F.col("old_price").isNotNull() & (F.col("old_price") != F.col("price")))
             .select("description", "order_id", F.col("order_date_d").alias("order_date"),
                     "old_price", F.col("price").alias("new_price")))
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used to test the jobs above.
+VALID_ORDER_DATE_SQL = ("CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') "
+                        "THEN CAST(try_strptime(order_date, '%Y-%m-%d') AS DATE) END")
+
+PRODUCT_UNITS_SQL = """
+SELECT description, CAST(SUM(amount) AS BIGINT) AS units, COUNT(*) AS lines
+FROM order_lines GROUP BY description
+"""
+
+BESTSELLER_RANKING_SQL = """
+SELECT ROW_NUMBER() OVER (ORDER BY SUM(amount) DESC, description) AS position,
+       description, CAST(SUM(amount) AS BIGINT) AS units
+FROM order_lines GROUP BY description
+"""
+
+TOP_BESTSELLERS_SQL = """
+SELECT * FROM (
+  SELECT CAST(ROW_NUMBER() OVER (ORDER BY SUM(amount) DESC, description) AS INT) AS position,
+         description, CAST(SUM(amount) AS BIGINT) AS units
+  FROM order_lines GROUP BY description) WHERE position <= 10
+"""
+
+LOW_PERFORMERS_SQL = """
+SELECT * FROM (
+  SELECT CAST(ROW_NUMBER() OVER (ORDER BY SUM(amount), description) AS INT) AS position,
+         description, CAST(SUM(amount) AS BIGINT) AS total_units
+  FROM order_lines GROUP BY description) WHERE position <= 10
+"""
+
+CUSTOMER_PRODUCT_UNITS_SQL = """
+SELECT customer_id, description, CAST(SUM(amount) AS BIGINT) AS units, COUNT(*) AS lines
+FROM order_lines GROUP BY customer_id, description
+"""
+
+PRODUCT_SALES_SUMMARY_SQL = f"""
+SELECT description, COUNT(*) AS lines, CAST(SUM(amount) AS BIGINT) AS units,
+       SUM(price * amount) AS revenue, COUNT(DISTINCT customer_id) AS buyers,
+       AVG(price) AS avg_price, MIN({VALID_ORDER_DATE_SQL}) AS first_sale,
+       MAX({VALID_ORDER_DATE_SQL}) AS last_sale
+FROM order_lines GROUP BY description
+"""
+
+PRODUCT_PRICE_CHANGES_SQL = f"""
+WITH d AS (SELECT description, order_id, price, {VALID_ORDER_DATE_SQL} AS od FROM order_lines),
+l AS (SELECT *, LAG(price) OVER (PARTITION BY description ORDER BY od, order_id) AS old_price
+      FROM d WHERE od IS NOT NULL)
+SELECT description, order_id, od AS order_date, old_price, price AS new_price
+FROM l WHERE old_price IS NOT NULL AND old_price <> price
+"""

@@ -96,3 +96,42 @@ def approx_spend_quantiles(members: DataFrame, order_lines: DataFrame,
                     F.percentile_approx("spend", qs, accuracy).alias("est"))
     return agg.select(F.posexplode(qs).alias("i", "q"), "customers", "est") \
         .select("q", "customers", F.col("est")[F.col("i")].alias("spend_estimate"))
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used to test the jobs above.
+_VALID_ORDER_DATE = ("CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') "
+                     "THEN CAST(try_strptime(order_date, '%Y-%m-%d') AS DATE) END")
+
+MONTHLY_REVENUE_SQL = f"""
+WITH d AS (SELECT *, {_VALID_ORDER_DATE} AS d FROM order_lines)
+SELECT CAST(date_trunc('month', d) AS DATE) AS month, COUNT(*) AS lines,
+       CAST(SUM(amount) AS BIGINT) AS units, SUM(price * amount) AS revenue,
+       COUNT(DISTINCT customer_id) AS buyers
+FROM d WHERE d IS NOT NULL GROUP BY 1
+"""
+
+DEPARTMENT_MONTHLY_REVENUE_SQL = f"""
+WITH d AS (SELECT o.*, s.department_id, {_VALID_ORDER_DATE} AS d
+           FROM order_lines o JOIN staff s USING (employee_id))
+SELECT department_id, CAST(date_trunc('month', d) AS DATE) AS month,
+       CASE WHEN department_id = 100 THEN 'Executive' ELSE 'Department ' || department_id END
+         AS department, COUNT(*) AS lines, SUM(price * amount) AS revenue
+FROM d WHERE d IS NOT NULL GROUP BY 1, 2
+"""
+
+DAILY_REVENUE_RUNNING_TOTAL_SQL = f"""
+WITH d AS (SELECT {_VALID_ORDER_DATE} AS order_date, SUM(price * amount) AS revenue
+           FROM order_lines GROUP BY 1 HAVING order_date IS NOT NULL)
+SELECT order_date, revenue, SUM(revenue) OVER (ORDER BY order_date) AS running_revenue FROM d
+"""
+
+COHORT_RETENTION_SQL = f"""
+WITH a AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', {_VALID_ORDER_DATE}) AS DATE) AS m
+           FROM order_lines WHERE {_VALID_ORDER_DATE} IS NOT NULL),
+c AS (SELECT customer_id, MIN(m) AS cohort FROM a GROUP BY 1),
+s AS (SELECT cohort, COUNT(*) AS cohort_size FROM c GROUP BY 1),
+g AS (SELECT c.cohort, CAST(datediff('month', c.cohort, a.m) AS INT) AS months_after, COUNT(*) AS active
+      FROM a JOIN c USING (customer_id) GROUP BY 1, 2)
+SELECT g.cohort, months_after, cohort_size, active, active / cohort_size AS retention
+FROM g JOIN s USING (cohort)
+"""
