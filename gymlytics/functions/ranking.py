@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gymlytics.session import checkpoint_root
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its lower 33 bits
 
 
@@ -21,16 +22,18 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
 
     The range partitioner samples with a seed tied to the RDD, so two separately planned
     copies of the same partitioning may draw different bounds. The partitioned rows are
-    therefore persisted once and both the partition counts and the numbering read that
-    copy (a lost block is recomputed from the same shuffle, hence the same bounds).
+    therefore checkpointed once (eagerly, to the session's checkpoint folder) and both the
+    partition counts and the numbering read that copy. A reliable checkpoint, unlike a
+    cache, is never matched to a later query over changed input files.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     mid = "_gp_mid"
     ranked = (df.repartitionByRange(n, *order)
                 .sortWithinPartitions(*order)
-                .withColumn(mid, F.monotonically_increasing_id())
-                .persist(StorageLevel.MEMORY_AND_DISK))
+                .withColumn(mid, F.monotonically_increasing_id()))
+    checkpoint_root(spark)
+    ranked = ranked.checkpoint(eager=True)
     part = F.shiftright(F.col(mid), _LOCAL_BITS)
     local = F.col(mid) - F.shiftleft(part, _LOCAL_BITS)
     counts = ranked.groupBy(part.alias("_gp_part")).agg(F.count(F.lit(1)).alias("_gp_n"))

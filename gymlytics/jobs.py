@@ -8,11 +8,15 @@ snapshot's change posts run through June 2026, so its reports are run on 2026-07
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gymlytics.operators import (baskets, browse, campaigns, changes, customers, leaderboards,
+from gymlytics.operators import (baskets, browse, campaigns, changes, customers, leaderboards, learned,
                                  products, quality, recommend, staff, timeseries)
+from gymlytics.plans import reports
+from gymlytics.session import checkpoint_root
+from gymlytics.sources import ingest
 from gymlytics.sources.tables import club_tables
 
 REPORT_DAY = dt.date(2026, 7, 1)
@@ -364,3 +368,70 @@ def apply_order_changes(spark: SparkSession, folder: str) -> DataFrame:
 def order_change_rejects(spark: SparkSession, folder: str) -> DataFrame:
     t = club_tables(spark, folder)
     return changes.apply_order_changes(t.order_lines, t.order_changes, t.members, t.staff).rejects
+
+
+# Typed tables -------------------------------------------------------------------------------
+
+def ingest_members(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.ingest_members(spark, folder)
+
+
+def ingest_staff(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.ingest_staff(spark, folder)
+
+
+def ingest_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.ingest_order_lines(spark, folder)
+
+
+# Report pages -------------------------------------------------------------------------------
+
+def dashboard_report(spark: SparkSession, folder: str) -> DataFrame:
+    t = club_tables(spark, folder)
+    return reports.dashboard_report(t.members, t.order_lines, t.staff)
+
+
+def leaderboard_report(spark: SparkSession, folder: str) -> DataFrame:
+    t = club_tables(spark, folder)
+    return reports.leaderboard_report(t.members, t.order_lines, t.staff)
+
+
+def campaigns_report(spark: SparkSession, folder: str, as_of=REPORT_DAY) -> DataFrame:
+    t = club_tables(spark, folder)
+    return reports.campaigns_report(t.members, t.order_lines, as_of)
+
+
+def export_reports(spark: SparkSession, folder: str, as_of=REPORT_DAY,
+                   out_folder: str | None = None) -> DataFrame:
+    """Write all twelve page tables (below the checkpoint folder unless told otherwise)
+    and return their row counts as read back from storage."""
+    tag = hashlib.sha1(f"{folder}|{as_of}".encode()).hexdigest()[:12]
+    target = out_folder or f"{checkpoint_root(spark)}/reports/{tag}"
+    return reports.exported_row_counts(spark, reports.export_reports(spark, folder, target, as_of))
+
+
+# Learned models -----------------------------------------------------------------------------
+
+def churn_propensity(spark: SparkSession, folder: str, as_of=REPORT_DAY) -> DataFrame:
+    t = club_tables(spark, folder)
+    return learned.churn_propensity(t.members, t.order_lines, as_of)
+
+
+def customer_segments(spark: SparkSession, folder: str, as_of=REPORT_DAY) -> DataFrame:
+    t = club_tables(spark, folder)
+    return learned.customer_segments(t.members, t.order_lines, as_of)
+
+
+def spend_forecast(spark: SparkSession, folder: str, as_of=REPORT_DAY) -> DataFrame:
+    t = club_tables(spark, folder)
+    return learned.spend_forecast(t.staff, t.order_lines, as_of)
+
+
+def similar_customers(spark: SparkSession, folder: str) -> DataFrame:
+    t = club_tables(spark, folder)
+    return learned.similar_customers(t.members, t.order_lines)
+
+
+def collaborative_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    t = club_tables(spark, folder)
+    return learned.collaborative_recommendations(t.members, t.order_lines)

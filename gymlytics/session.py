@@ -32,12 +32,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
     Jobs that cut lineage or keep progress write below it, so a lost executor or a
-    restarted driver finds the data again. It must be set by whoever runs the session.
+    restarted driver finds the data again. It is spark.checkpoint.dir (or a folder
+    already given to setCheckpointDir); without either, a folder inside the session's
+    warehouse, which clusters keep on shared storage.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    spark.sparkContext.setCheckpointDir(root)
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
