@@ -32,6 +32,7 @@ def read_seed_staff_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read seed-layout employee CSV (a file or a folder of files) into the typed table."""
     raw = (spark.read.schema(SEED_STAFF_SCHEMA)
            .option("header", True).option("encoding", "UTF-8").option("multiLine", True)
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .option("mode", "FAILFAST").csv(path))
     return typed_staff(raw)
 
@@ -39,4 +40,5 @@ def read_seed_staff_csv(spark: SparkSession, path: str) -> DataFrame:
 def write_seed_staff_csv(staff: DataFrame, path: str) -> None:
     """Write staff in the seed layout as one CSV file (staff tables are small)."""
     (staff.select(*[f.name for f in SEED_STAFF_SCHEMA.fields]).coalesce(1).write
-     .mode("overwrite").option("header", True).option("lineSep", "\n").csv(path))
+     .mode("overwrite").option("header", True).option("lineSep", "\n")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
