@@ -25,3 +25,37 @@ def prefix_max_before(df: DataFrame, key: str, value: str, out: str,
             .join(F.broadcast(carried), "_bucket")
             .withColumn(out, F.greatest("_local", "_carry"))
             .drop("_bucket", "_local", "_carry"))
+
+
+def previous_in_group(df: DataFrame, group: str, order: list[str], value: str, out: str,
+                      num_partitions: int | None = None) -> DataFrame:
+    """For each row, `value` of the row before it within its group in the given order.
+
+    A window partitioned by `group` sends a hot group (one product with a tenth of all
+    lines) to a single task. Here rows are range-partitioned on (group, order), so a hot
+    group spans several partitions; the lag runs inside each (partition, group) piece, and
+    the first row of a piece takes the value of the previous partition's last row when that
+    row belongs to the same group (a group's rows occupy consecutive partitions). The
+    partition copy is checkpointed so both uses see the same partitioning; the table of
+    last rows has one row per partition and is broadcast. (group, *order) must be unique.
+    """
+    from gymlytics.session import checkpoint_root
+
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [group, *order]
+    checkpoint_root(spark)
+    parted = (df.repartitionByRange(n, *keys)
+              .withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
+    w = Window.partitionBy("_part", group).orderBy(*order)
+    local = parted.withColumn(out, F.lag(value).over(w)) \
+        .withColumn("_first", F.row_number().over(w) == 1)
+    last = (parted.groupBy("_part")
+            .agg(F.max(F.struct(*keys, F.col(value).alias("_v"))).alias("_last"))
+            .select((F.col("_part") + 1).alias("_part"),
+                    F.col(f"_last.{group}").alias("_last_group"), F.col("_last._v").alias("_last_v")))
+    return (local.join(F.broadcast(last), "_part", "left")
+            .withColumn(out, F.when(F.col("_first") & (F.col("_last_group") == F.col(group)),
+                                    F.col("_last_v")).otherwise(F.col(out)))
+            .drop("_part", "_first", "_last_group", "_last_v"))

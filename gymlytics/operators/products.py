@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gymlytics.functions.dates import parse_ymd
 from gymlytics.functions.ranking import global_position, top_k
+from gymlytics.functions.sequences import previous_in_group
 
 
 def line_total():
@@ -91,16 +92,17 @@ def product_name_variants(order_lines: DataFrame) -> DataFrame:
 def product_price_changes(order_lines: DataFrame) -> DataFrame:
     """Every dated line whose unit price differs from the product's previous dated sale.
 
-    Lines are ordered per product by date, then order_id; prices compare exactly.
+    Lines are ordered per product by date, then order_id; prices compare exactly. The
+    previous sale is found with a range-split lag, so a best-selling product is spread
+    over several tasks.
     """
     d = parse_ymd("order_date")
-    w = Window.partitionBy("description").orderBy("order_date_d", "order_id")
-    return (order_lines.select("description", "order_id", "price", d.alias("order_date_d"))
-            .filter(F.col("order_date_d").isNotNull())
-            .withColumn("old_price", F.lag("price").over(w))
-            .filter(F.col("old_price").isNotNull() & (F.col("old_price") != F.col("price")))
-            .select("description", "order_id", F.col("order_date_d").alias("order_date"),
-                    "old_price", F.col("price").alias("new_price")))
+    dated = (order_lines.select("description", "order_id", "price", d.alias("order_date"))
+             .filter(F.col("order_date").isNotNull()))
+    prev = previous_in_group(dated, "description", ["order_date", "order_id"], "price", "old_price")
+    return (prev.filter(F.col("old_price").isNotNull() & (F.col("old_price") != F.col("price")))
+            .select("description", "order_id", "order_date", "old_price",
+                    F.col("price").alias("new_price")))
 
 
 # Reference SQL (DuckDB dialect) over the stored tables, used to test the jobs above.
