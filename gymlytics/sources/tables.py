@@ -48,3 +48,12 @@ class ClubTables:
 
 def club_tables(spark: SparkSession, folder: str) -> ClubTables:
     return ClubTables(spark, folder)
+
+
+def register_views(spark: SparkSession, folder: str) -> list[str]:
+    """Register every stored table of the snapshot as a temporary view named after it,
+    so reports can also be written as SQL text (spark.sql) over the same files."""
+    names = list(TABLE_SCHEMAS)
+    for name in names:
+        read_table(spark, folder, name).createOrReplaceTempView(name)
+    return names
