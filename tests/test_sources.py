@@ -39,3 +39,16 @@ def test_typed_tables_written_with_bad_date_counts(spark, data_dir, tmp_path):
     typed = spark.read.parquet(summaries["members"].path)
     assert summaries["members"].bad_dates == typed.filter("NOT birth_date_ok").count()
     assert typed.filter("birth_date_ok <> (birth_date IS NOT NULL)").count() == 0
+
+
+def test_change_batch_written_once_and_resumable(spark, data_dir, tmp_path):
+    from gymlytics.plans.change_batches import run_change_batch
+
+    folder = str(data_dir / "sf0.001")
+    first = run_change_batch(spark, folder, str(tmp_path / "out"), "orders")
+    second = run_change_batch(spark, folder, str(tmp_path / "out"), "orders")
+    assert first.applied_now and not second.applied_now
+    t = club_tables(spark, folder)
+    expected = changes.apply_order_changes(t.order_lines, t.order_changes, t.members, t.staff)
+    assert_same_rows(spark_rows(spark.read.parquet(first.table_path)), spark_rows(expected.table))
+    assert_same_rows(spark_rows(spark.read.parquet(first.rejects_path)), spark_rows(expected.rejects))
