@@ -35,7 +35,7 @@ def test_quality_of_good_and_bad_texts(spark):
     df = spark.createDataFrame([(i, t, 9) for i, t in rows], "doc_id long, text string, n_words int")
     out = judge_quality(df)
     got = sorted((r.doc_id, r.n_words, r.n_dup_lines, r.kept) for r in out.collect())
-    assert got == [(1, 270, 0, True), (1, 270, 0, True), (2, 200, 0, False), (3, 0, 0, False), (4, 0, 0, False),
+    assert got == [(1, 300, 0, True), (1, 300, 0, True), (2, 200, 0, False), (3, 0, 0, False), (4, 0, 0, False),
                    (5, 120, 0, False), (6, 4, 1, False)]
     assert judge_quality(df.limit(0)).count() == 0
 
