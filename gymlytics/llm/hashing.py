@@ -58,9 +58,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, starts - starts[0]
 
 
-def word_hashes(texts: pa.Array, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, in_word: np.ndarray, most_bytes: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts in order, and the index of each text's first word.
 
+    With `most_bytes`, only that many bytes from the start of a word count.
     Works in blocks of bytes, so memory beside the result does not follow text length; only
     a single word longer than a block makes its block longer.
     """
@@ -83,11 +84,13 @@ def word_hashes(texts: pa.Array, in_word: np.ndarray) -> tuple[np.ndarray, np.nd
         first[edges] = word[edges]
         last[edges - 1] = word[edges - 1]
         a, b = np.flatnonzero(first), np.flatnonzero(last)
+        places.append(a + at)
+        if most_bytes:
+            b = np.minimum(b, a + most_bytes - 1)
         up, down = powers(len(part) + 1)
         sums = np.cumsum(_byte_codes()[part] * up[:len(part)], dtype=np.uint64)
         before = np.where(a > 0, sums[a - 1], np.uint64(0))
         hashes.append(mix((sums[b] - before) * down[a]))
-        places.append(a + at)
         at = end
     if not hashes:
         return np.empty(0, np.uint64), np.zeros(len(starts), np.int64)

@@ -6,14 +6,19 @@ in the sibling modules return texts, spans and files as well.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gymlytics.llm.decontamination import find_contamination, item_digest
 from gymlytics.llm.mixing import mix_sources
 from gymlytics.llm.near_duplicates import near_duplicates
+from gymlytics.llm.page_text import main_text
 from gymlytics.llm.quality import judge_quality
 from gymlytics.llm.sharding import place_in_shards, with_sizes
+from gymlytics.llm.token_files import read_token_files, write_token_files
+from gymlytics.llm.toxicity import fit, labelled_sample, score_toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,3 +57,23 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates of every document, named by its smallest doc_id."""
     return near_duplicates(table(spark, folder, "documents"))
+
+
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return main_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_files(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read back from the written files."""
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return read_token_files(write_token_files(table(spark, folder, "documents"), file))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned without the third of labels that is held out."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3 == 1
+    labels = table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    return (score_toxicity(docs, fit(labelled_sample(docs, labels)))
+            .select("doc_id", held_out.alias("held_out"), "score", "predicted"))
