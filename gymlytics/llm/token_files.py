@@ -159,7 +159,7 @@ class WordEncoder:
     def encode(self, text: str) -> bytes:
         """The ids as 32-bit numbers."""
         first, *words = re.split(r"(?<=\S) ", text) if re.search(r"\s ", text) else text.split(" ")
-        new = [" " + w for w in set(words) - self.known.keys()]
+        new = [" " + w for w in set(words) if w not in self.known]
         if new:
             if len(self.known) > KNOWN_WORDS:
                 self.known.clear()
