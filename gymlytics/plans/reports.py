@@ -8,6 +8,7 @@ stopped part-way resumes where it left off.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -143,34 +144,43 @@ class ExportedTable:
     written_now: bool
 
 
-def _complete(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def _marker(spark: SparkSession, path: str):
+    """A file path in Hadoop's terms and the store it lies in."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _state_of_input(spark: SparkSession, folder: str, as_of) -> str:
+    """A name for the report day and the exact files behind the report tables."""
+    files = None
+    for name in ("members", "order_lines", "staff"):
+        meta = spark.read.parquet(f"{folder}/{name}.parquet").select("_metadata.file_path", "_metadata.file_size",
+                                                                     "_metadata.file_modification_time")
+        files = meta if files is None else files.union(meta)
+    total = files.distinct().agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0]
+    return hashlib.sha256(f"{as_of}|{total}".encode()).hexdigest()[:16]
 
 
 def export_reports(spark: SparkSession, folder: str, out_folder: str, as_of) -> list[ExportedTable]:
     """Write the twelve page tables below out_folder, one Parquet folder each.
 
-    A table whose folder already holds the commit marker of a finished write is kept,
-    so rerunning after a stop only writes what is missing; a partial folder is replaced.
-    The order lines are read once per table from the columnar files, with each plan
-    pruned to the columns it needs.
+    A finished table carries a marker for the report day and input files it was made from. A
+    run replaces every table whose marker differs, so new data or a new day refresh the whole
+    export, and a run after a stop only writes what is missing.
     """
     t = club_tables(spark, folder)
     tables = {**dashboard_tables(t.members, t.order_lines, t.staff),
               **leaderboard_tables(t.members, t.order_lines, t.staff),
               **campaign_tables(t.members, t.order_lines, as_of)}
-    out = out_folder.rstrip("/")
-    done = []
+    state, done = _state_of_input(spark, folder, as_of), []
     for name, df in tables.items():
-        path = f"{out}/{name}"
-        if _complete(spark, path):
-            done.append(ExportedTable(name, path, False))
-            continue
-        df.write.mode("overwrite").parquet(path)
-        done.append(ExportedTable(name, path, True))
+        path = f"{out_folder.rstrip('/')}/{name}"
+        marker, store = _marker(spark, f"{path}/_MADE_FROM_{state}")
+        stale = not store.exists(marker)
+        if stale:
+            df.write.mode("overwrite").parquet(path)
+            store.create(marker, True).close()
+        done.append(ExportedTable(name, path, stale))
     return done
 
 
