@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from gymlytics.llm.hashing import mix, not_white_space, word_hashes
 from gymlytics.llm.storage import with_results
 
-SAMPLE = 20_000  # labelled texts that training uses at most
-FEATURES = 2_000
+SAMPLE = 10_000  # labelled texts that training uses at most
+FEATURES = 500
 LEAST_SURPRISE = 4  # standard deviations from the usual share of toxic texts
 STEMS = (None, 6, 7)  # whole words, and word beginnings of so many bytes, which inflected forms share
 BUCKET_BITS = 20
@@ -59,14 +59,14 @@ def word_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch.column(0).fill_null("")
-        swapped = pa.array([swap_identity_terms(t) for t in texts.to_pylist()], pa.string())
-        lists = [pa.ListArray.from_arrays(pa.array(s, pa.int32()), pa.array(w, pa.int64())) for w, s in
-                 (word_buckets(texts), word_buckets(swapped))]
+        changed = [swap_identity_terms(t) if MENTION.search(t) else None for t in texts.to_pylist()]
+        lists = [pa.ListArray.from_arrays(pa.array(s, pa.int32()), pa.array(w, pa.int32())) for w, s in
+                 (word_buckets(texts), word_buckets(pa.array(changed, pa.string())))]
         yield pa.RecordBatch.from_arrays([batch.column(1), *lists], names=["label", "words", "swapped"])
 
 
 def _matrix(lists: pa.ChunkedArray, column_of: np.ndarray) -> np.ndarray:
-    lists = lists.combine_chunks()
+    lists = pa.concat_arrays([pa.array([], lists.type), *lists.chunks])
     columns = column_of[lists.flatten().to_numpy()]
     rows = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
     out = np.zeros((len(lists), column_of.max() + 1), np.float32)
@@ -81,7 +81,7 @@ def fit(labelled: DataFrame, penalty: float = 5.0, steps: int = 400) -> np.ndarr
     share of label 1.
     """
     table = labelled.select("text", F.col("label").cast("int").alias("label")).mapInArrow(
-        _features, "label int, words array<long>, swapped array<long>").toArrow()
+        _features, "label int, words array<int>, swapped array<int>").toArrow()
     weights = np.zeros((1 << BUCKET_BITS) + 1)
     y = table["label"].to_numpy().astype(np.float64)
     share = (y.sum() + 0.5) / (len(y) + 1)
@@ -101,8 +101,9 @@ def fit(labelled: DataFrame, penalty: float = 5.0, steps: int = 400) -> np.ndarr
         return weights
     column_of = np.full(1 << BUCKET_BITS, -1)
     column_of[chosen] = np.arange(len(chosen))
-    x, other = _matrix(table["words"], column_of), _matrix(table["swapped"], column_of)
-    change = (x - other)[(x != other).any(axis=1)]
+    x = _matrix(table["words"], column_of)
+    named = pc.greater(pc.list_value_length(table["swapped"]), 0)  # texts that name a group
+    change = x[named.to_numpy()] - _matrix(table["swapped"].filter(named), column_of)
     w, b, m, v = np.zeros(x.shape[1]), weights[-1], 0.0, 0.0
     for step in range(1, steps + 1):  # Adam on log loss, squared weights and squared score changes
         miss = 1 / (1 + np.exp(-(x @ w + b))) - y
