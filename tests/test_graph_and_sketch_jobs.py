@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from gymlytics.operators import baskets, staff, timeseries
+from gymlytics.operators import baskets, learned, staff, timeseries
 from gymlytics.sources.tables import club_tables
 
 
@@ -83,3 +83,36 @@ def test_approx_buyers_within_bounds(spark, data_dir, scale):
             assert r["buyers_estimate"] == n
         else:
             assert abs(r["buyers_estimate"] - n) <= 0.05 * n
+
+
+def test_long_chain_of_products_is_one_cluster(spark):
+    names = [f"p{i * 7919 % 300:03d}" for i in range(300)]
+    links = [(a, b) for a, b in zip(names, names[1:])]
+    products = spark.createDataFrame([(n,) for n in [*names, "alone"]], "description string")
+    both = spark.createDataFrame(links + [(b, a) for a, b in links], "item string, partner string")
+    got = {tuple(r) for r in baskets.linked_clusters(products, both).collect()}
+    assert got == {(n, "p000", 300) for n in names} | {("alone", "alone", 1)}
+
+
+def test_closure_of_long_chain_loop_and_lost_manager(spark):
+    managers = {i: i - 1 for i in range(2, 41)} | {1: None, 50: 51, 51: 52, 52: 50, 60: 50, 70: 99}
+    staff_rows = spark.createDataFrame(list(managers.items()), "employee_id long, manager_id long")
+    expected = {(m, leader) for m in range(2, 41) for leader in range(1, m)}
+    expected |= {(a, b) for a in (50, 51, 52) for b in (50, 51, 52) if a != b} | {(60, b) for b in (50, 51, 52)}
+    got = [tuple(r) for r in staff.reporting_closure(staff_rows).collect()]
+    assert len(got) == len(expected) and set(got) == expected
+
+
+def test_collaborative_picks_fill_up_for_large_baskets(spark):
+    """A customer who owns nearly everything still gets three products it does not own."""
+    owned = {c: {f"item {(c * 5 + i) % 90}" for i in range(1 + c % 9)} for c in range(1, 60)}
+    owned[100] = {f"item {i}" for i in range(87)}
+    owned[5_000_000_000] = {"item 1", "item 2"}
+    owned[101] = {f"item {i}" for i in range(60, 90)}
+    lines = spark.createDataFrame([(c, d, 1) for c, items in owned.items() for d in items],
+                                  "customer_id long, description string, amount int")
+    members = spark.createDataFrame([(c,) for c in owned], "customer_id long")
+    got = {r[0]: r[1] for r in learned.collaborative_recommendations(members, lines, rank=4).collect()}
+    assert got.keys() == owned.keys()
+    assert all(len(set(items)) == 3 and not owned[c] & set(items) for c, items in got.items())
+    assert set(got[100]) == {"item 87", "item 88", "item 89"}
