@@ -14,6 +14,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,8 @@ from gymlytics.session import scratch_path
 END_ID = 2
 SHARD_TOKENS = 4_000_000
 STEP = 512  # bits between two stored counts
-KNOWN_WORDS = 500_000  # words whose ids a task remembers
+KNOWN_WORDS = 500_000  # words whose ids a worker remembers
+WORDS_AT_ONCE = 10_000
 
 
 class WaveletMatrix:
@@ -155,25 +157,48 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(file)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that start with a space, written as Ġ
+        self.opens[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
 
     def encode(self, text: str) -> bytes:
         """The ids as 32-bit numbers."""
         first, *words = re.split(r"(?<=\S) ", text) if re.search(r"\s ", text) else text.split(" ")
-        new = [" " + w for w in set(words) if w not in self.known]
+        new = [w for w in set(words) if w not in self.known]
         if new:
             if len(self.known) > KNOWN_WORDS:
                 self.known.clear()
-                new = [" " + w for w in set(words)]
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word[1:]] = np.array(found.ids, "<u4").tobytes()
-        start = self.tokenizer.encode(first, add_special_tokens=False).ids
-        return np.array(start, "<u4").tobytes() + b"".join(map(self.known.__getitem__, words))
+                new = list(set(words))
+            self._learn(new)
+        return self._ids(first).tobytes() + b"".join(map(self.known.__getitem__, words))
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of new words. Words without white space are encoded in one run and cut at its spaces."""
+        plain = [w for w in words if w and not re.search(r"\s", w)]
+        for i in range(0, len(plain), WORDS_AT_ONCE):
+            part = plain[i:i + WORDS_AT_ONCE]
+            ids = self._ids(" " + " ".join(part))
+            starts = [*(np.flatnonzero(self.opens[ids]) * 4).tolist(), len(ids) * 4]
+            data = ids.tobytes()
+            self.known.update((w, data[a:b]) for w, a, b in zip(part, starts, starts[1:]))
+        for word in words:
+            if word not in self.known:
+                self.known[word] = self._ids(" " + word).tobytes()
+
+
+@cache
+def word_encoder(file: str) -> WordEncoder:
+    """The encoder of this Python worker, which keeps its known words from task to task."""
+    return WordEncoder(file)
 
 
 def _write(folder: str, tokenizer_file: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = WordEncoder(tokenizer_file)
+        encoder = word_encoder(tokenizer_file)
         end = np.array([END_ID], "<u4").tobytes()
         docs, lengths, parts, n, seq = [], [], [], 0, 0
 
