@@ -231,8 +231,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     if not more.isEmpty():
         labels = components(links.union(_confirmed(more, texts, width, percent)))
 
-    named = classes.join(labels.withColumnRenamed("node", "first"), "first", "left").select(
-        "mark_a", "mark_b", F.coalesce("component", "first").alias("component"))
+    # Written first, so that the last join can split the rows of a text with very many copies over tasks.
+    named = stored(classes.join(labels.withColumnRenamed("node", "first"), "first", "left").select(
+        "mark_a", "mark_b", F.coalesce("component", "first").alias("component")), "class-names")
     return (sketch.select("id", "n_shingles", "mark_a", "mark_b").join(named, ["mark_a", "mark_b"], "left")
             .select(F.col("id").alias("doc_id"), "n_shingles",
                     F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("id")).alias("component_id"))
