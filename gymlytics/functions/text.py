@@ -1,4 +1,4 @@
-"""Text expressions: the list pages' keyword match, full names, price as text."""
+"""Text expressions: the list pages' keyword match, full names, prices and money as text."""
 
 from __future__ import annotations
 
@@ -54,6 +54,11 @@ def price_text(c) -> Column:
     Up to 15 significant digits, trailing zeros dropped, at least one decimal:
     50 -> '50.0', 19.990000000000002 -> '19.99', 17.991 -> '17.991'.
     """
-    g = F.format_string("%.15g", _col(c))
+    g = F.when(_col(c).isNotNull(), F.format_string("%.15g", _col(c)))
     trimmed = F.regexp_replace(g, r"(\.[0-9]*?)0+$", "$1")
     return F.regexp_replace(trimmed, r"\.$", ".0")
+
+
+def money_text(c, currency: str = "") -> Column:
+    """An amount with two decimals, followed by a space and the currency if one is given."""
+    return F.when(_col(c).isNotNull(), F.format_string(f"%.2f {currency}".rstrip(), _col(c)))

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from gymlytics.operators import (baskets, browse, campaigns, changes, customers, leaderboards, learned,
                                  products, quality, recommend, staff, timeseries)
 from gymlytics.plans import reports
-from gymlytics.session import checkpoint_root
+from gymlytics.session import checkpoint_root, scratch_path
 from gymlytics.sources import ingest
+from gymlytics.sources.sinks import write_snapshot
 from gymlytics.sources.tables import club_tables
 
 REPORT_DAY = dt.date(2026, 7, 1)
@@ -293,8 +294,11 @@ def duplicate_order_submissions(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_order_submissions(club_tables(spark, folder).order_lines)
 
 
-def dedup_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.dedup_order_lines(club_tables(spark, folder).order_lines)
+def dedup_order_lines(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Write the order table without repeated submissions as a new snapshot and return it."""
+    lines = quality.dedup_order_lines(club_tables(spark, folder).order_lines)
+    target = out_folder or scratch_path(spark, "order-lines-once")
+    return spark.read.schema(lines.schema).parquet(write_snapshot(lines, target))
 
 
 def late_arrivals(spark: SparkSession, folder: str, as_of=REPORT_DAY) -> DataFrame:
@@ -386,27 +390,42 @@ def ingest_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 # Report pages -------------------------------------------------------------------------------
 
-def dashboard_report(spark: SparkSession, folder: str) -> DataFrame:
+def _reports_folder(spark: SparkSession, folder: str, kind: str) -> str:
+    """Where a snapshot's reports go unless told otherwise: the same place in every session
+    that has the same checkpoint folder."""
+    return f"{checkpoint_root(spark)}/{kind}/{hashlib.sha1(folder.encode()).hexdigest()[:12]}"
+
+
+def dashboard_report(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Replace the dashboard's four tables and return them as one."""
     t = club_tables(spark, folder)
-    return reports.dashboard_report(t.members, t.order_lines, t.staff)
+    tables = reports.dashboard_tables(t.members, t.order_lines, t.staff)
+    return reports.dashboard_report(
+        reports.replace_tables(tables, out_folder or _reports_folder(spark, folder, "pages")))
 
 
-def leaderboard_report(spark: SparkSession, folder: str) -> DataFrame:
+def leaderboard_report(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Replace the four leaderboards and return them as one table."""
     t = club_tables(spark, folder)
-    return reports.leaderboard_report(t.members, t.order_lines, t.staff)
+    tables = reports.leaderboard_tables(t.members, t.order_lines, t.staff)
+    return reports.leaderboard_report(
+        reports.replace_tables(tables, out_folder or _reports_folder(spark, folder, "pages")))
 
 
-def campaigns_report(spark: SparkSession, folder: str, as_of=REPORT_DAY) -> DataFrame:
+def campaigns_report(spark: SparkSession, folder: str, as_of=REPORT_DAY,
+                     out_folder: str | None = None) -> DataFrame:
+    """Replace the campaign page's four tables and return them, with the audience sizes, as one."""
     t = club_tables(spark, folder)
-    return reports.campaigns_report(t.members, t.order_lines, as_of)
+    tables = reports.campaign_tables(t.members, t.order_lines, as_of)
+    return reports.campaigns_report(
+        reports.replace_tables(tables, out_folder or _reports_folder(spark, folder, "pages")), as_of)
 
 
 def export_reports(spark: SparkSession, folder: str, as_of=REPORT_DAY,
                    out_folder: str | None = None) -> DataFrame:
     """Write all twelve page tables (below the checkpoint folder unless told otherwise)
     and return their row counts as read back from storage."""
-    tag = hashlib.sha1(f"{folder}|{as_of}".encode()).hexdigest()[:12]
-    target = out_folder or f"{checkpoint_root(spark)}/reports/{tag}"
+    target = out_folder or _reports_folder(spark, folder, "reports")
     return reports.exported_row_counts(spark, reports.export_reports(spark, folder, target, as_of))
 
 

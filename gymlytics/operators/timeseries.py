@@ -69,11 +69,21 @@ def cohort_retention(order_lines: DataFrame) -> DataFrame:
                     (F.col("active") / F.col("cohort_size")).alias("retention")))
 
 
-def approx_product_buyers(order_lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact lines and HyperLogLog++ distinct buyers per product (no distinct shuffle)."""
-    return (order_lines.groupBy("description")
-            .agg(F.count(F.lit(1)).alias("lines"),
-                 F.approx_count_distinct("customer_id", rsd).cast("double").alias("buyers_estimate")))
+def approx_product_buyers(order_lines: DataFrame, rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
+    """Exact lines and HyperLogLog++ distinct buyers per product; small counts are exact.
+
+    Products whose estimate lies below or near `exact_below` are counted again. Each has few
+    distinct buyers, so that count shuffles little however many lines there are.
+    """
+    sketched = (order_lines.groupBy("description")
+                .agg(F.count(F.lit(1)).alias("lines"),
+                     F.approx_count_distinct("customer_id", rsd).cast("double").alias("estimate")))
+    near = F.col("estimate") <= exact_below * (1 + 10 * rsd)
+    few = sketched.filter(near).select(F.col("description").alias("small"))
+    counted = (order_lines.join(few, F.col("description").eqNullSafe(F.col("small")), "left_semi")
+               .groupBy(F.col("description").alias("small")).agg(F.countDistinct("customer_id").alias("counted")))
+    return (sketched.join(counted, F.col("description").eqNullSafe(F.col("small")), "left")
+            .select("description", "lines", F.coalesce(F.col("counted").cast("double"), "estimate").alias("buyers_estimate")))
 
 
 def approx_weekly_active_members(order_lines: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -1,7 +1,7 @@
 """The three report pages (dashboard, leaderboards, campaigns) and their export.
 
-Each page is a set of result tables; `*_tables` returns them by name and the report
-functions union them into one long table with a section column. export_reports writes
+Each page is a set of result tables; `*_tables` returns them by name, replace_tables writes
+them, and the report functions union them into one long table with a section column. export_reports writes
 all twelve tables in one run and skips tables already completely written, so a run that
 stopped part-way resumes where it left off.
 """
@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gymlytics.functions.dates import as_date
 from gymlytics.functions.labels import department_label
 from gymlytics.operators import campaigns, customers, leaderboards, products, recommend, staff
 from gymlytics.sources.tables import club_tables
@@ -45,9 +46,9 @@ def dashboard_tables(members: DataFrame, order_lines: DataFrame, staff_df: DataF
     }
 
 
-def dashboard_report(members: DataFrame, order_lines: DataFrame, staff_df: DataFrame) -> DataFrame:
-    """Customers per country, spend per buying customer, ten bestsellers, staff shares."""
-    t = dashboard_tables(members, order_lines, staff_df)
+def dashboard_report(t: dict[str, DataFrame]) -> DataFrame:
+    """The dashboard's tables as one: customers per country, spend per buying customer, ten
+    bestsellers, staff shares."""
     country = _dashboard_rows(t["dashboard_country"], "country", label=F.col("country"),
                               value=F.col("customers"), position=F.col("position"))
     spending = _dashboard_rows(t["dashboard_spending"], "spending", customer_id=F.col("customer_id"),
@@ -70,10 +71,8 @@ def leaderboard_tables(members: DataFrame, order_lines: DataFrame, staff_df: Dat
     }
 
 
-def leaderboard_report(members: DataFrame, order_lines: DataFrame, staff_df: DataFrame) -> DataFrame:
+def leaderboard_report(t: dict[str, DataFrame]) -> DataFrame:
     """All four boards in one table: board, rank, id, names or department, value."""
-    t = leaderboard_tables(members, order_lines, staff_df)
-
     def board(name, df, id_col, value_col, rank_col="rank", named=True):
         return df.select(F.lit(name).alias("board"), F.col(rank_col).cast("int").alias("rank"),
                          F.col(id_col).cast("bigint").alias("id"),
@@ -97,46 +96,56 @@ def campaign_tables(members: DataFrame, order_lines: DataFrame, as_of) -> dict[s
     return {
         "campaign_birthdays": campaigns.birthday_members(members, as_of),
         "campaign_inactive": campaigns.inactive_members(members, order_lines, as_of),
-        "campaign_recommendations": recommend.product_recommendations(members, order_lines),
+        "campaign_recommendations": recommend.product_recommendations(members, order_lines, ("first_name", "last_name")),
         "campaign_low_performers": products.low_performers(order_lines, 10),
     }
 
 
-def campaigns_report(members: DataFrame, order_lines: DataFrame, as_of) -> DataFrame:
-    """The campaign page as one table.
+CAMPAIGN_COLUMNS = [("customer_id", "bigint"), ("first_name", "string"), ("last_name", "string"),
+                    ("birth_date", "date"), ("country", "string"), ("age", "int"), ("position", "int"),
+                    ("product", "string"), ("units", "bigint"), ("month_name", "string"),
+                    ("birthday_count", "bigint"), ("inactive_count", "bigint")]
+
 
-    section 'birthday' and 'inactive': one row per audience member with its name;
-    'recommendation': one row per member and recommended product with its place (1-3),
-    members without any recommendation keep one row with a null product;
-    'low_performer': the ten weakest products with units; 'summary': the month name
-    with both audience sizes (value = birthday count, units = inactive count).
+def campaigns_report(t: dict[str, DataFrame], as_of) -> DataFrame:
+    """The campaign page's tables as one; columns that a section doesn't have are null.
+
+    'birthday': members with birth date and country; 'inactive': members with country and age;
+    'recommendation': one row per member and product with its place (1-3), or one row without a
+    product; 'low_performer': the ten weakest products with units; 'summary': the month's name
+    and both audience sizes.
     """
-    t = campaign_tables(members, order_lines, as_of)
-
-    def rows(df, section, **cols):
-        spec = [("customer_id", "bigint"), ("first_name", "string"), ("last_name", "string"),
-                ("item", "string"), ("position", "int"), ("value", "bigint")]
-        return df.select(F.lit(section).alias("section"),
-                         *[cols[n].cast(ty).alias(n) if n in cols else _typed_null(n, ty) for n, ty in spec])
-
-    recs = t["campaign_recommendations"].select(
-        "customer_id", "last_name", F.posexplode_outer("recommendations").alias("pos", "item"))
-    summary = campaigns.campaign_summary(members, order_lines, as_of)
-    return (rows(t["campaign_birthdays"], "birthday", customer_id=F.col("customer_id"),
-                 first_name=F.col("first_name"), last_name=F.col("last_name"))
-            .unionByName(rows(t["campaign_inactive"], "inactive", customer_id=F.col("customer_id"),
-                              first_name=F.col("first_name"), last_name=F.col("last_name")))
-            .unionByName(rows(recs, "recommendation", customer_id=F.col("customer_id"),
-                              last_name=F.col("last_name"), item=F.col("item"),
-                              position=F.col("pos") + 1))
-            .unionByName(rows(t["campaign_low_performers"], "low_performer", item=F.col("description"),
-                              position=F.col("position"), value=F.col("total_units")))
-            .unionByName(rows(summary, "summary", item=F.col("month_name"),
-                              value=F.col("birthday_count"), position=F.col("inactive_count"))))
+    def rows(section: str, df: DataFrame) -> DataFrame:
+        return df.select(F.lit(section).alias("section"), *[
+            F.col(name).cast(type_).alias(name) if name in df.columns else _typed_null(name, type_)
+            for name, type_ in CAMPAIGN_COLUMNS])
+
+    picks = t["campaign_recommendations"].select("customer_id", "first_name", "last_name",
+                                                 F.posexplode_outer("recommendations").alias("place", "product"))
+    birthdays, inactive = (t[name].agg(F.count(F.lit(1)).alias(count)) for name, count in [
+        ("campaign_birthdays", "birthday_count"), ("campaign_inactive", "inactive_count")])
+    summary = birthdays.crossJoin(inactive).withColumn("month_name", F.date_format(as_date(as_of), "MMMM"))
+    weakest = t["campaign_low_performers"].select("position", F.col("description").alias("product"),
+                                                  F.col("total_units").alias("units"))
+    return (rows("birthday", t["campaign_birthdays"])
+            .unionByName(rows("inactive", t["campaign_inactive"]))
+            .unionByName(rows("recommendation", picks.withColumn("position", F.col("place") + 1)))
+            .unionByName(rows("low_performer", weakest))
+            .unionByName(rows("summary", summary)))
 
 
 # Export ---------------------------------------------------------------------------------
 
+def replace_tables(tables: dict[str, DataFrame], out_folder: str) -> dict[str, DataFrame]:
+    """Write each table to its own folder below out_folder in place of the previous one; read them back."""
+    written = {}
+    for name, df in tables.items():
+        path = f"{out_folder.rstrip('/')}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        written[name] = df.sparkSession.read.schema(df.schema).parquet(path)
+    return written
+
+
 @dataclass
 class ExportedTable:
     name: str

@@ -33,12 +33,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that cut lineage or keep progress write below it, so a lost executor or a
     restarted driver finds the data again. It is spark.checkpoint.dir (or a folder
-    already given to setCheckpointDir); without either, a folder inside the session's
-    warehouse, which clusters keep on shared storage.
+    already given to setCheckpointDir). A local session without either uses a folder inside
+    its warehouse; a cluster must name one, as its machines share no other folder for sure.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_checkpoints"
     if not sc.getCheckpointDir():

@@ -68,10 +68,3 @@ TABLE_SCHEMAS = {
     "member_changes": MEMBER_CHANGES,
     "order_changes": ORDER_CHANGES,
 }
-
-# The employee table as the application uses it: no phone column, a parsed hire date.
-TYPED_STAFF = T.StructType(
-    [f for f in STAFF.fields if f.name not in ("phone_number", "hire_date")][:6]
-    + [T.StructField("hire_date", T.DateType())]
-    + [f for f in STAFF.fields if f.name in ("job_id", "salary", "manager_id", "department_id")]
-)

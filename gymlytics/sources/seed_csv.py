@@ -1,44 +1,36 @@
-"""Employee files delivered as CSV in the seed layout.
+"""Customers and employees delivered as CSV files.
 
-The seed layout has twelve columns with the phone number seventh, a header row, comma
-separators and an empty field for null. The phone column is not part of the employee
-table, so it is read (CSV columns bind by position) and then dropped.
+The files have a header row, comma separators and an empty field for null. Text that holds a
+comma, quote or line break is quoted, and a quote inside it is doubled. Columns bind by position
+to the stored tables' schemas. Employee files carry a phone number, which is dropped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
-
-from gymlytics.sources.ingest import typed_staff
-
-SEED_STAFF_SCHEMA = T.StructType([
-    T.StructField("employee_id", T.LongType()),
-    T.StructField("first_name", T.StringType()),
-    T.StructField("last_name", T.StringType()),
-    T.StructField("email", T.StringType()),
-    T.StructField("age", T.IntegerType()),
-    T.StructField("country", T.StringType()),
-    T.StructField("phone_number", T.StringType()),
-    T.StructField("hire_date", T.StringType()),
-    T.StructField("job_id", T.StringType()),
-    T.StructField("salary", T.DoubleType()),
-    T.StructField("manager_id", T.LongType()),
-    T.StructField("department_id", T.IntegerType()),
-])
+from pyspark.sql.types import StructType
+
+from gymlytics.sources.ingest import typed_members, typed_staff
+from gymlytics.sources.schemas import MEMBERS, STAFF
+
+FORMAT = {"header": True, "encoding": "UTF-8", "escape": '"', "ignoreLeadingWhiteSpace": False,
+          "ignoreTrailingWhiteSpace": False}
+
+
+def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).options(**FORMAT, multiLine=True, mode="FAILFAST").csv(path)
+
+
+def read_seed_members_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read customer CSV (a file or a folder of files) into the typed table."""
+    return typed_members(_read(spark, path, MEMBERS))
 
 
 def read_seed_staff_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read seed-layout employee CSV (a file or a folder of files) into the typed table."""
-    raw = (spark.read.schema(SEED_STAFF_SCHEMA)
-           .option("header", True).option("encoding", "UTF-8").option("multiLine", True)
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("mode", "FAILFAST").csv(path))
-    return typed_staff(raw)
+    """Read employee CSV (a file or a folder of files) into the typed table."""
+    return typed_staff(_read(spark, path, STAFF))
 
 
 def write_seed_staff_csv(staff: DataFrame, path: str) -> None:
     """Write staff in the seed layout as one CSV file (staff tables are small)."""
-    (staff.select(*[f.name for f in SEED_STAFF_SCHEMA.fields]).coalesce(1).write
-     .mode("overwrite").option("header", True).option("lineSep", "\n")
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    staff.select(STAFF.names).coalesce(1).write.mode("overwrite").options(**FORMAT, lineSep="\n").csv(path)

@@ -13,8 +13,12 @@ def _qualified(df: DataFrame, path: str) -> str:
     return fs.makeQualified(hpath).toString().rstrip("/")
 
 
-def _input_paths(df: DataFrame) -> set[str]:
-    return {_qualified(df, p) for p in df.inputFiles()}
+def _reads_from(df: DataFrame, target: str) -> bool:
+    """Whether df reads files at or below target. Asks once per folder, not once per file."""
+    files = df.inputFiles()
+    name = target.rpartition("/")[2]
+    places = {f.rpartition("/")[0] for f in files} | {f for f in files if f.endswith(f"/{name}")}
+    return any(f"{_qualified(df, place)}/".startswith(f"{target}/") for place in places)
 
 
 def write_snapshot(df: DataFrame, path: str) -> str:
@@ -25,7 +29,7 @@ def write_snapshot(df: DataFrame, path: str) -> str:
     input files is refused. An existing snapshot at another path is replaced as a whole.
     """
     target = _qualified(df, path)
-    if any(f == target or f.startswith(target + "/") for f in _input_paths(df)):
+    if _reads_from(df, target):
         raise ValueError(f"refusing to overwrite {path}: the table is read from there")
     df.write.mode("overwrite").parquet(target)
     return target

@@ -72,7 +72,7 @@ def test_affinity_clusters_match_union_find(spark, data_dir, scale):
     assert got == expected
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_approx_buyers_within_bounds(spark, data_dir, scale):
     t = club_tables(spark, str(data_dir / scale))
     exact = {r["description"]: r["n"] for r in t.order_lines.selectExpr("description", "customer_id")
