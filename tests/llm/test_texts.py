@@ -55,6 +55,26 @@ def test_licences_by_notice_and_by_nearest_folder(spark):
     assert file_licences(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("others", [0, 300, 20_000])
+def test_licence_wordings_in_tables_of_any_size(spark, others):
+    wordings = {
+        "This file is licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "Released under the MIT License, see LICENSE.txt.": "MIT",
+        "GNU General Public License, version 2": "GPL-2.0",
+        "under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the License": "GPL-3.0",
+        "SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1",
+        "Licensed under the GPL": "GPL",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files": "MIT",
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following": "BSD-2-Clause",
+        "All pictures are in the public domain": None,
+        "You need a driving license": None,
+    }
+    rows = spark.createDataFrame([(i, f"{i}/x", text) for i, text in enumerate(wordings)], "file_id long, path string, text string")
+    more = spark.range(100, 100 + others).selectExpr("id", "concat(id, '/x')", "'Released under the MIT License.'")
+    got = {r.file_id: r.licence for r in file_licences(rows.union(more)).where("file_id < 100").collect()}
+    assert got == dict(enumerate(wordings.values()))
+
+
 def test_wavelet_matrix_access_count_and_find():
     ids = np.random.default_rng(1).integers(0, 300, 5000).astype(np.uint32)
     matrix = WaveletMatrix.of(ids)
