@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from gymlytics import jobs
 from gymlytics.functions.labels import medal_text
@@ -129,6 +130,18 @@ def test_similar_customers_against_all_pairs(spark):
     assert got[100] == {1: 101, 2: 102, 3: 103, 4: 104, 5: 105}
 
 
+def test_similar_customers_of_stored_baskets(spark, data_dir):
+    t = club_tables(spark, str(data_dir / "sf0.01"))
+    baskets = {r.customer_id: set(r["items"]) for r in t.order_lines.join(t.members, "customer_id", "left_semi")
+               .where("description is not null").groupBy("customer_id").agg(F.collect_set("description").alias("items")).collect()}
+    got = {}
+    for r in learned.similar_customers(t.members, t.order_lines).orderBy("customer_id", "position").collect():
+        got.setdefault(r.customer_id, []).append((r.similar_id, r.similarity))
+    for c in sorted(baskets)[::20]:
+        near = ((o, len(baskets[c] & b) / len(baskets[c] | b)) for o, b in baskets.items() if o != c)
+        assert got.get(c, []) == sorted((n for n in near if n[1] >= 0.4), key=lambda n: (-n[1], n[0]))[:5]
+
+
 def test_segments_part_customers_by_what_they_buy(spark, data_dir):
     t = club_tables(spark, str(data_dir / "sf0.01"))
     sizes = [r["count"] for r in learned.customer_segments(t.members, t.order_lines, DAY).groupBy("segment").count().collect()]
