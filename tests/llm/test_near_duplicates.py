@@ -1,5 +1,6 @@
 import random
 
+from corpus_pipeline import keep_one_of_each_group
 from gymlytics.llm.components import components
 from gymlytics.llm.near_duplicates import near_duplicates
 from tests.llm.conftest import duplicate_groups
@@ -46,3 +47,12 @@ def test_components_of_long_chain_and_hub(spark):
     df = spark.createDataFrame(chain + hub + [(7, 7)], "a long, b long")
     got = {r.node: r.component for r in components(df).collect()}
     assert got == {**{i: 0 for i in range(301)}, **{i: 1000 for i in range(1000, 1501)}}
+
+
+def test_pipeline_keeps_different_texts_without_or_with_reused_ids(spark):
+    text = "one two three four five six"
+    rows = [(5, text), (3, text.upper()), (None, text), (None, "other words"), (None, "third words"), (None, "third words"),
+            (7, "first of seven"), (7, "second of seven"), (7, "second of seven"), (8, None), (8, "")]
+    kept = keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(3, text.upper()), (None, "other words"), (None, "third words"), (7, "first of seven"), (7, "second of seven"), (8, None), (8, "")], key=str)
