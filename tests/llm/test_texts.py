@@ -55,6 +55,23 @@ def test_licences_by_notice_and_by_nearest_folder(spark):
     assert file_licences(df.limit(0)).count() == 0
 
 
+def test_articles_at_several_addresses_of_a_host_stay(spark):
+    def page(n, menu="<div>Our shop</div>"):
+        return f"{menu}<p>Story {n} begins with a long line</p><p>It ends {n}</p><div>Open daily</div>"
+
+    rows = [(1, "http://a.example/1", page(1)), (2, "http://a.example/1-copy", page(1)), (3, "http://a.example/1-print", page(1, "")),
+            (4, "http://a.example/2", page(2)), (5, "http://a.example/3", page(3)), (6, "http://b.example/1", page(6)),
+            (7, "http://b.example/1-copy", page(6)), (8, "http://c.example/1", page(8)), (9, "http://c.example/1-print", page(8, ""))]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    got = {r.page_id: r.text.split("\n\n") for r in main_text(df).collect()}
+    spark.conf.set("spark.sql.shuffle.partitions", old)
+    story = lambda n: [f"Story {n} begins with a long line", f"It ends {n}"]
+    assert {i: got[i] for i in range(1, 6)} == {1: story(1), 2: story(1), 3: story(1), 4: story(2), 5: story(3)}
+    assert all(set(story(n)) <= set(got[i]) for i, n in ((6, 6), (7, 6), (8, 8), (9, 8)))
+
+
 @pytest.mark.parametrize("others", [0, 300, 20_000])
 def test_licence_wordings_in_tables_of_any_size(spark, others):
     wordings = {
