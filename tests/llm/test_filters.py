@@ -40,6 +40,22 @@ def test_quality_of_good_and_bad_texts(spark):
     assert judge_quality(df.limit(0)).count() == 0
 
 
+def test_quality_of_texts_in_further_languages(spark):
+    texts = {
+        "Russian": ("Вчера {} мы долго гуляли по берегу реки и говорили о новой книге", True),
+        "Greek": ("Χθες {} περπατήσαμε πολλή ώρα δίπλα στο ποτάμι και μιλήσαμε για το βιβλίο", True),
+        "Arabic": ("مشينا أمس {} طويلا على ضفة النهر وتحدثنا عن الكتاب الجديد", True),
+        "Hindi": ("कल {} हम नदी के किनारे देर तक चले और नई किताब पर बात की", True),
+        "Turkish": ("Dün {} nehir kıyısında uzun süre yürüdük ve yeni bir kitap hakkında konuştuk", True),
+        "Polish": ("Wczoraj {} długo spacerowaliśmy nad rzeką i rozmawialiśmy o nowej książce", True),
+        "no sentences": ("cheap{} shoes outlet sneakers discount", False),
+    }
+    rows = [(name, " ".join(w if n % 3 else f"{w}{i}" for i in range(30) for n, w in enumerate(text.format(i).split())))
+            for name, (text, _) in texts.items()]
+    got = {r.name: r.kept for r in judge_quality(spark.createDataFrame(rows, "name string, text string")).collect()}
+    assert got == {name: kept for name, (_, kept) in texts.items()}
+
+
 def contamination(text, items):
     def cut(t):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]+", lambda m: m[0].lower(), t or ""))
