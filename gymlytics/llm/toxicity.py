@@ -18,10 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gymlytics.llm.hashing import mix, not_white_space, word_hashes
-from gymlytics.llm.storage import with_results
+from gymlytics.llm.storage import stored, with_results
 
-SAMPLE = 10_000  # labelled texts that training uses at most
-FEATURES = 500
+SAMPLE = 20_000  # labelled texts that training uses at most
 LEAST_SURPRISE = 4  # standard deviations from the usual share of toxic texts
 STEMS = (None, 6, 7)  # whole words, and word beginnings of so many bytes, which inflected forms share
 BUCKET_BITS = 20
@@ -65,13 +64,27 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(1), *lists], names=["label", "words", "swapped"])
 
 
-def _matrix(lists: pa.ChunkedArray, column_of: np.ndarray) -> np.ndarray:
-    lists = pa.concat_arrays([pa.array([], lists.type), *lists.chunks])
-    columns = column_of[lists.flatten().to_numpy()]
-    rows = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
-    out = np.zeros((len(lists), column_of.max() + 1), np.float32)
-    out[rows[columns >= 0], columns[columns >= 0]] = 1
-    return out
+def _chosen_words(chosen: np.ndarray):
+    """Keeps of each text's words only `chosen`, which is sorted, as their places in it."""
+    def places(lists: pa.ListArray) -> pa.ListArray:
+        words = lists.flatten().to_numpy()
+        at = np.minimum(np.searchsorted(chosen, words), len(chosen) - 1)
+        known = chosen[at] == words
+        ends = np.append(0, np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False)))
+        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(known))[ends], pa.int32()), pa.array(at[known], pa.int32()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            named = pc.greater(pc.list_value_length(batch.column(2)), 0)
+            yield pa.RecordBatch.from_arrays([batch.column(0), named, places(batch.column(1)), places(batch.column(2))],
+                                             names=["label", "named", "words", "swapped"])
+
+    return run
+
+
+def _entries(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of each word in a table of texts by words."""
+    return np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy()), pc.list_flatten(lists).to_numpy()
 
 
 def fit(labelled: DataFrame, penalty: float = 5.0, steps: int = 400) -> np.ndarray:
@@ -80,36 +93,36 @@ def fit(labelled: DataFrame, penalty: float = 5.0, steps: int = 400) -> np.ndarr
     Uses at most SAMPLE rows, which the caller chooses. Without both labels all scores are the
     share of label 1.
     """
-    table = labelled.select("text", F.col("label").cast("int").alias("label")).mapInArrow(
-        _features, "label int, words array<int>, swapped array<int>").toArrow()
+    texts = stored(labelled.select("text", F.col("label").cast("int").alias("label")).mapInArrow(
+        _features, "label int, words array<int>, swapped array<int>"), "labelled-words")
+    rows, toxic = texts.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     weights = np.zeros((1 << BUCKET_BITS) + 1)
-    y = table["label"].to_numpy().astype(np.float64)
-    share = (y.sum() + 0.5) / (len(y) + 1)
+    share = (toxic + 0.5) / (rows + 1)
     weights[-1] = np.log(share / (1 - share))
-    if not 0 < y.sum() < len(y):
+    if not 0 < toxic < rows:
         return weights
-    # Words whose share among toxic texts differs most surely from that among the others.
-    words = table["words"].combine_chunks()
-    label_of = np.repeat(y, np.diff(words.offsets.to_numpy()))
-    found = words.flatten().to_numpy()
-    both, toxic = np.bincount(found, minlength=1 << BUCKET_BITS), np.bincount(found, label_of, 1 << BUCKET_BITS)
-    mean = y.mean()
-    surprise = np.abs(toxic - both * mean) / np.sqrt(both * mean * (1 - mean) + 1)
-    chosen = np.argsort(-surprise, kind="stable")[:FEATURES]
-    chosen = chosen[surprise[chosen] > LEAST_SURPRISE]
+    # Words whose share among toxic texts differs surely from that among the others.
+    mean = toxic / rows
+    counts = (texts.select("label", F.explode("words").alias("word")).groupBy("word")
+              .agg(F.count("*").alias("both"), F.sum("label").alias("toxic")))
+    surprise = F.abs(F.col("toxic") - F.col("both") * mean) / F.sqrt(F.col("both") * (mean * (1 - mean)) + 1)
+    chosen = np.sort(counts.where(surprise > LEAST_SURPRISE).select("word").toArrow()["word"].to_numpy())
     if not len(chosen):
         return weights
-    column_of = np.full(1 << BUCKET_BITS, -1)
-    column_of[chosen] = np.arange(len(chosen))
-    x = _matrix(table["words"], column_of)
-    named = pc.greater(pc.list_value_length(table["swapped"]), 0)  # texts that name a group
-    change = x[named.to_numpy()] - _matrix(table["swapped"].filter(named), column_of)
-    w, b, m, v = np.zeros(x.shape[1]), weights[-1], 0.0, 0.0
+    table = texts.mapInArrow(_chosen_words(chosen), "label int, named boolean, words array<int>, swapped array<int>").toArrow()
+    y = table["label"].to_numpy().astype(np.float64)
+    row, column = _entries(table["words"])
+    named = table["named"].to_numpy()  # texts that name a group
+    other_row, other_column = _entries(table["swapped"])
+    change_row, change_column = np.append(row[named[row]], other_row), np.append(column[named[row]], other_column)
+    sign = np.append(np.ones(len(change_row) - len(other_row)), -np.ones(len(other_row)))
+    w, b, m, v = np.zeros(len(chosen)), weights[-1], 0.0, 0.0
     for step in range(1, steps + 1):  # Adam on log loss, squared weights and squared score changes
-        miss = 1 / (1 + np.exp(-(x @ w + b))) - y
-        slope = np.append(miss @ x / len(y) + 1e-4 * w, miss.mean())
-        if len(change):
-            slope[:-1] += penalty * (change @ w) @ change / len(change)
+        miss = 1 / (1 + np.exp(-(np.bincount(row, w[column], len(y)) + b))) - y
+        slope = np.append(np.bincount(column, miss[row], len(w)) / len(y) + 1e-4 * w, miss.mean())
+        if named.any():
+            change = np.bincount(change_row, sign * w[change_column], len(y))
+            slope[:-1] += penalty * np.bincount(change_column, sign * change[change_row], len(w)) / named.sum()
         m, v = 0.9 * m + 0.1 * slope, 0.99 * v + 0.01 * slope**2
         move = 0.05 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
         w, b = w - move[:-1], b - move[-1]

@@ -169,3 +169,13 @@ def test_neutral_mentions_of_groups_do_not_raise_scores(spark):
     free, held = score(0.0), score(5.0)
     assert abs(held[0] - held[1]) < 0.2 * abs(free[0] - free[1]) and held[2] > 0.7 and held[3] == held[4]
     assert [r.score for r in score_toxicity(tests, fit(df.limit(0))).collect()] == [0.5] * 5
+
+
+def test_every_telling_word_gets_a_weight(spark):
+    """Labelled texts made up for the test: 900 words occur in toxic texts only."""
+    rows = [(" ".join(f"{n:03}bad" for n in range(k * 90, k * 90 + 90)), 1) for k in range(10) for _ in range(40)]
+    rows += [(f"{i} quiet day", 0) for i in range(400)]
+    weights = fit(spark.createDataFrame(rows, "text string, label int"), steps=50)
+    tests = spark.createDataFrame([(f"{n:03}bad",) for n in range(900)] + [("unknown",)], "text string")
+    *scores, unknown = [r.score for r in score_toxicity(tests.coalesce(1), weights).collect()]
+    assert min(scores) > unknown
