@@ -15,10 +15,13 @@ from gymlytics.llm.decontamination import find_contamination, item_digest
 from gymlytics.llm.mixing import mix_sources
 from gymlytics.llm.near_duplicates import near_duplicates
 from gymlytics.llm.page_text import main_text
+from gymlytics.llm.piece_encoding import decode_pieces, encode_pieces
 from gymlytics.llm.quality import judge_quality
 from gymlytics.llm.sharding import place_in_shards, with_sizes
+from gymlytics.llm.storage import stored
 from gymlytics.llm.token_files import read_token_files, write_token_files
 from gymlytics.llm.toxicity import fit, labelled_sample, score_toxicity
+from gymlytics.llm.vocabulary_alignment import align_vocabularies, count_links, rate_links
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,10 +67,32 @@ def page_text(spark: SparkSession, folder: str) -> DataFrame:
     return main_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
 
 
+def vocabulary(name: str, tokenizer_dir: str | None) -> str:
+    """The path of a tokenizer file, in TOKENIZER_DIR unless a folder is given."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def token_files(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Place, length and checksum of every document's token ids, read back from the written files."""
-    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return read_token_files(write_token_files(table(spark, folder, "documents"), file))
+    return read_token_files(write_token_files(table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json", tokenizer_dir)))
+
+
+def piece_ids(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Number and digest of every document's SentencePiece ids, and digest of the text they decode to."""
+    model = vocabulary("piece_bpe_32k.model", tokenizer_dir)
+    decoded = decode_pieces(encode_pieces(table(spark, folder, "documents").select("doc_id", "text"), model), model)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def vocabulary_links(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How every document's tokens of two vocabularies match, and how usual its matches are in the corpus."""
+    files = vocabulary("byte_bpe_50k.json", tokenizer_dir), vocabulary("piece_bpe_32k.model", tokenizer_dir)
+    docs = table(spark, folder, "documents").select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = stored(align_vocabularies(docs, *files).withColumn("groups_sha256", digest).drop("text", "groups"), "aligned-tokens")
+    return (rate_links(aligned, count_links(aligned, *files), *files, row_col="row")
+            .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,12 +9,10 @@ the ids. Documents are written in id order; each file also holds their ids and l
 from __future__ import annotations
 
 import io
-import os
 import re
 import uuid
 import zlib
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +20,13 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gymlytics.llm.byte_encoding import byte_encoder
 from gymlytics.llm.storage import stored
 from gymlytics.session import scratch_path
 
 END_ID = 2
 SHARD_TOKENS = 4_000_000
 STEP = 512  # bits between two stored counts
-KNOWN_WORDS = 500_000  # words whose ids a worker remembers
-WORDS_AT_ONCE = 10_000
 
 
 class WaveletMatrix:
@@ -144,61 +141,9 @@ def file_system(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path))
 
 
-class WordEncoder:
-    """Ids of whole texts from a byte-level tokenizer that never joins words across a space.
-
-    Each word with the space before it has ids of its own, so the tokenizer sees every new word
-    once and known ones come from a dictionary.
-    """
-
-    def __init__(self, file: str) -> None:
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(file)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-        vocabulary = self.tokenizer.get_vocab()
-        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that start with a space, written as Ġ
-        self.opens[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
-
-    def encode(self, text: str) -> bytes:
-        """The ids as 32-bit numbers."""
-        first, *words = re.split(r"(?<=\S) ", text) if re.search(r"\s ", text) else text.split(" ")
-        new = [w for w in set(words) if w not in self.known]
-        if new:
-            if len(self.known) > KNOWN_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            self._learn(new)
-        return self._ids(first).tobytes() + b"".join(map(self.known.__getitem__, words))
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of new words. Words without white space are encoded in one run and cut at its spaces."""
-        plain = [w for w in words if w and not re.search(r"\s", w)]
-        for i in range(0, len(plain), WORDS_AT_ONCE):
-            part = plain[i:i + WORDS_AT_ONCE]
-            ids = self._ids(" " + " ".join(part))
-            starts = [*(np.flatnonzero(self.opens[ids]) * 4).tolist(), len(ids) * 4]
-            data = ids.tobytes()
-            self.known.update((w, data[a:b]) for w, a, b in zip(part, starts, starts[1:]))
-        for word in words:
-            if word not in self.known:
-                self.known[word] = self._ids(" " + word).tobytes()
-
-
-@cache
-def word_encoder(file: str) -> WordEncoder:
-    """The encoder of this Python worker, which keeps its known words from task to task."""
-    return WordEncoder(file)
-
-
 def _write(folder: str, tokenizer_file: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = word_encoder(tokenizer_file)
+        encoder = byte_encoder(tokenizer_file)
         end = np.array([END_ID], "<u4").tobytes()
         docs, lengths, parts, n, seq = [], [], [], 0, 0
 
@@ -230,7 +175,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str | None =
 
     `tokenizer_file` must be readable on every executor, and `folder` (by default below the
     checkpoint folder) must be shared. Null texts count as empty; rows without an id come
-    first; rows with equal ids are ordered by their text's hash. Other columns are ignored.
+    first; rows with equal ids are ordered by their text's hash. The name of a special token in a
+    text stands for that token. Other columns are ignored.
     """
     folder = folder or scratch_path(docs.sparkSession, "tokens")
     system, name = file_system(folder)
@@ -256,6 +202,6 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_token_files(files: DataFrame) -> DataFrame:
-    """doc_id, start, n_tokens and ids_crc32 of every document, from the written files."""
-    return (files.select("path", "start").repartition("path")
+    """doc_id, start, n_tokens and ids_crc32 of every document, from the written files, each read by a task of its own."""
+    return (files.select("path", "start").repartition(max(1, files.count()))
             .mapInArrow(_read, "doc_id long, start long, n_tokens long, ids_crc32 long"))

@@ -111,7 +111,6 @@ def test_token_files_equal_whole_text_encoding(spark, documents_folder):
 
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(file)
-    tokenizer.encode_special_tokens = True
     encode = lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{documents_folder}/documents.parquet").collect()}
     start = 0
