@@ -150,12 +150,12 @@ def prove_rows(rows: DataFrame, group_col: str, id_col: str) -> DataFrame:
     tops = subroots.select(F.lit(0).cast("long").alias("tree"), (F.col("tree") - 1).alias("position"), F.col("subroot").alias("digest"),
                            F.lit(n_groups).cast("long").alias("nodes"))
     over = _build(tops, n_groups)
-    root = over[-1].select(F.col("digest").alias("root"))
+    root = F.lit(over[-1].first()["digest"] if n_groups else None).cast("string")
     none = F.array().cast(PROOF).alias("proof")
     start = over[-1].select("tree", F.lit(0).cast("long").alias("position"), none)
     group_proofs = _follow(tops.withColumns({"found": F.col("digest"), "group_tree": F.col("position") + 1}), _descend(over, start))
     top = stored(group_proofs.select(F.col("group_tree").alias("tree"), F.lit(0).cast("long").alias("position"), "proof"), "manifest-proofs")
     proved = _follow(leaves.drop("digest").withColumn("digest", F.col("leaf")), _descend(trees, top))
-    return (proved.join(broadcast_if_few(subroots), "tree").crossJoin(F.broadcast(root))
-            .select(F.col("group").alias(group_col), F.col("id").alias(id_col), "leaf", "subroot", "root", "proof", "folded_root",
-                    (F.col("folded_root") == F.col("root")).alias("verified")))
+    return (proved.join(broadcast_if_few(subroots), "tree")
+            .select(F.col("group").alias(group_col), F.col("id").alias(id_col), "leaf", "subroot", root.alias("root"), "proof", "folded_root",
+                    (F.col("folded_root") == root).alias("verified")))

@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gymlytics.llm.hashing import mix, not_white_space, word_hashes
-from gymlytics.llm.storage import stored, with_results
+from gymlytics.llm.storage import slices, stored, with_results
 
 SAMPLE = 20_000  # labelled texts that training uses at most
 LEAST_SURPRISE = 4  # standard deviations from the usual share of toxic texts
 STEMS = (None, 6, 7)  # whole words, and word beginnings of so many bytes, which inflected forms share
 BUCKET_BITS = 20
+PART = 8 << 20  # bytes of text whose words are hashed at once
+WHITE_SPACE = re.compile(r"[\t-\r ]")
 
 # Groups of terms that name people by origin, religion, gender or orientation; each term can stand for
 # the others of its row.
@@ -43,20 +45,35 @@ def swap_identity_terms(text: str) -> str:
     return MENTION.sub(lambda m: OTHER_TERM[m[0].lower()], text)
 
 
+def _parts(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """All texts from the first one on, or, of texts longer than PART together, each in parts cut at white space."""
+    if texts.nbytes <= PART:
+        yield 0, texts
+        return
+    for i, text in enumerate(texts.to_pylist()):
+        at = 0
+        while at < len(text):
+            cut = WHITE_SPACE.search(text, at + PART)
+            end = cut.end() if cut else len(text)
+            yield i, pa.array([text[at:end]], pa.string())
+            at = end
+
+
 def word_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct word buckets of each text, one text after the other, and where each text starts."""
-    cleaned = pc.replace_substring_regex(texts.fill_null(""), r"[!-/:-@\[-`{-~]+", " ")
-    keys = []
-    for stem in STEMS:
-        hashes, starts = word_hashes(cleaned, not_white_space(), stem)
-        text = np.repeat(np.arange(len(starts) - 1, dtype=np.int64), np.diff(starts))
-        keys.append(np.unique(text << BUCKET_BITS | (mix(hashes + np.uint64(stem or 0)) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)))
-    keys = np.unique(np.concatenate(keys))
+    keys = np.empty(0, np.int64)
+    for first, part in _parts(texts.fill_null("")):
+        cleaned = pc.replace_substring_regex(part, r"[!-/:-@\[-`{-~]+", " ")
+        for stem in STEMS:
+            hashes, starts = word_hashes(cleaned, not_white_space(), stem)
+            text = np.repeat(np.arange(first, first + len(part), dtype=np.int64), np.diff(starts))
+            found = text << BUCKET_BITS | (mix(hashes + np.uint64(stem or 0)) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+            keys = np.union1d(keys, found)
     return keys & (1 << BUCKET_BITS) - 1, np.searchsorted(keys, np.arange(len(texts) + 1) << BUCKET_BITS)
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (part for whole in batches for part in slices(whole)):
         texts = batch.column(0).fill_null("")
         changed = [swap_identity_terms(t) if MENTION.search(t) else None for t in texts.to_pylist()]
         lists = [pa.ListArray.from_arrays(pa.array(s, pa.int32()), pa.array(w, pa.int32())) for w, s in

@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gymlytics.llm import jobs
@@ -14,7 +15,7 @@ from gymlytics.llm.chat import canonical_turns, format_turns, plain, read_back
 from gymlytics.llm.licences import file_licences
 from gymlytics.llm.page_text import main_text
 from gymlytics.llm.token_files import WaveletMatrix, read_file, write_token_files
-from gymlytics.llm.toxicity import fit, score_toxicity
+from gymlytics.llm.toxicity import fit, score_toxicity, word_buckets
 
 
 def test_articles_of_stored_pages(spark, documents_folder):
@@ -170,6 +171,13 @@ def test_neutral_mentions_of_groups_do_not_raise_scores(spark):
     assert [r.score for r in score_toxicity(tests, fit(df.limit(0))).collect()] == [0.5] * 5
 
 
+def test_a_very_long_text_has_the_words_of_its_parts():
+    parts = [" ".join(f"{k}word{i % 70000} x," for i in range(1_000_000)) for k in "ab"]
+    whole, starts = word_buckets(pa.array([" ".join(parts), None, "x"]))
+    assert set(whole[:starts[1]]) == {b for part in parts for b in word_buckets(pa.array([part]))[0].tolist()}
+    assert starts[1] == starts[2] and whole[starts[2]:].tolist() == word_buckets(pa.array(["x"]))[0].tolist()
+
+
 def test_every_telling_word_gets_a_weight(spark):
     """Labelled texts made up for the test: 900 words occur in toxic texts only."""
     rows = [(" ".join(f"{n:03}bad" for n in range(k * 90, k * 90 + 90)), 1) for k in range(10) for _ in range(40)]
