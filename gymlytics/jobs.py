@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gymlytics.operators import (baskets, browse, campaigns, changes, customers, leaderboards, learned,
                                  products, quality, recommend, staff, timeseries)
 from gymlytics.plans import reports
+from gymlytics.plans.change_batches import BatchOutput, run_change_batch
 from gymlytics.session import checkpoint_root, scratch_path
 from gymlytics.sources import ingest
 from gymlytics.sources.sinks import write_snapshot
@@ -354,38 +355,59 @@ def validate_order_changes(spark: SparkSession, folder: str) -> DataFrame:
     return changes.validate_order_changes(t.order_changes, t.members, t.staff)
 
 
-def apply_member_changes(spark: SparkSession, folder: str) -> DataFrame:
-    t = club_tables(spark, folder)
-    return changes.apply_member_changes(t.members, t.member_changes, t.order_lines).table
+def _run_posts(spark: SparkSession, folder: str, kind: str, out_folder: str | None) -> BatchOutput:
+    """Apply the posts that no earlier run with this output folder has handled; without one, start anew."""
+    return run_change_batch(spark, folder, out_folder or scratch_path(spark, "change-batches"), kind)
 
 
-def member_change_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    t = club_tables(spark, folder)
-    return changes.apply_member_changes(t.members, t.member_changes, t.order_lines).rejects
+def apply_member_changes(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Write the customer table after the posts, and the refused posts; return the table."""
+    return spark.read.parquet(_run_posts(spark, folder, "members", out_folder).members_path)
 
 
-def apply_order_changes(spark: SparkSession, folder: str) -> DataFrame:
-    t = club_tables(spark, folder)
-    return changes.apply_order_changes(t.order_lines, t.order_changes, t.members, t.staff).table
+def member_change_rejects(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    return spark.read.parquet(_run_posts(spark, folder, "members", out_folder).rejects_path)
+
+
+def apply_order_changes(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Write the order table after the posts, and the refused posts; return the table."""
+    return spark.read.parquet(_run_posts(spark, folder, "orders", out_folder).order_lines_path)
+
 
+def order_change_rejects(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    return spark.read.parquet(_run_posts(spark, folder, "orders", out_folder).rejects_path)
 
-def order_change_rejects(spark: SparkSession, folder: str) -> DataFrame:
+
+def replay_all_posts(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Write both tables after all posts as one log, and the refused posts; return what became of every post."""
+    return spark.read.parquet(_run_posts(spark, folder, "all", out_folder).outcomes_path)
+
+
+def member_change_history(spark: SparkSession, folder: str) -> DataFrame:
     t = club_tables(spark, folder)
-    return changes.apply_order_changes(t.order_lines, t.order_changes, t.members, t.staff).rejects
+    return changes.member_change_history(t.members, t.member_changes, t.order_lines)
 
 
 # Typed tables -------------------------------------------------------------------------------
 
-def ingest_members(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.ingest_members(spark, folder)
+def _typed(spark: SparkSession, folder: str, name: str, out_folder: str | None) -> DataFrame:
+    written = ingest.write_typed_table(spark, folder, name, out_folder or scratch_path(spark, "typed"))
+    return spark.read.parquet(written.path)
+
+
+def ingest_members(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Write the typed customer table and return it."""
+    return _typed(spark, folder, "members", out_folder)
 
 
-def ingest_staff(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.ingest_staff(spark, folder)
+def ingest_staff(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Write the typed staff table and return it."""
+    return _typed(spark, folder, "staff", out_folder)
 
 
-def ingest_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.ingest_order_lines(spark, folder)
+def ingest_order_lines(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Write the typed order table and return it."""
+    return _typed(spark, folder, "order_lines", out_folder)
 
 
 # Report pages -------------------------------------------------------------------------------

@@ -56,23 +56,20 @@ class IngestSummary:
     path: str
 
 
-def write_typed_tables(spark: SparkSession, folder: str, out_folder: str) -> list[IngestSummary]:
-    """Write the three typed tables below out_folder and report rows and unparsable dates.
+def write_typed_table(spark: SparkSession, folder: str, name: str, out_folder: str) -> IngestSummary:
+    """Write one typed table below out_folder and report its rows and unparsable dates.
 
-    Each table is written with overwrite into its own folder, so a rerun after a stop
-    replaces a partial write instead of appending to it. The counts come from the
-    written files in one pass each.
+    A rerun after a stop replaces a partial write instead of appending to it. Blank and missing
+    dates count as unparsable.
     """
-    out = out_folder.rstrip("/")
-    plans = [("members", ingest_members(spark, folder), "birth_date_ok"),
-             ("staff", ingest_staff(spark, folder), None),
-             ("order_lines", ingest_order_lines(spark, folder), "date_ok")]
-    summaries = []
-    for name, df, ok in plans:
-        path = f"{out}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        written = spark.read.parquet(path)
-        bad = F.count(F.when(~F.col(ok), 1)) if ok else F.count(F.when(F.col("hire_date").isNull(), 1))
-        row = written.agg(F.count(F.lit(1)).alias("n"), bad.alias("bad")).first()
-        summaries.append(IngestSummary(name, row["n"], row["bad"], path))
-    return summaries
+    build, bad = {"members": (ingest_members, ~F.col("birth_date_ok")), "staff": (ingest_staff, F.col("hire_date").isNull()),
+                  "order_lines": (ingest_order_lines, ~F.col("date_ok"))}[name]
+    path = f"{out_folder.rstrip('/')}/{name}"
+    build(spark, folder).write.mode("overwrite").parquet(path)
+    rows, bad_dates = spark.read.parquet(path).agg(F.count("*"), F.count(F.when(bad, 1))).first()
+    return IngestSummary(name, rows, bad_dates, path)
+
+
+def write_typed_tables(spark: SparkSession, folder: str, out_folder: str) -> list[IngestSummary]:
+    """Write the three typed tables below out_folder and report rows and unparsable dates."""
+    return [write_typed_table(spark, folder, name, out_folder) for name in ("members", "staff", "order_lines")]

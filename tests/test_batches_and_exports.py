@@ -7,6 +7,7 @@ import shutil
 
 import pytest
 
+from gymlytics import jobs
 from gymlytics.operators.changes import apply_member_changes
 from gymlytics.plans.change_batches import run_change_batch
 from gymlytics.plans.reports import export_reports
@@ -65,10 +66,24 @@ def test_late_post_is_applied_by_the_next_run(spark, data_dir, tmp_path):
     second = run(post(1, "create", name="One"), post(2, "create", name="Two"), post(3, "create", name="Three"))
     third = run(post(1, "create", name="One"), post(2, "create", name="Two"), post(3, "create", name="Three"))
     assert (first.applied_now, second.applied_now, third.applied_now) == (True, True, False)
-    names = [r.first_name for r in spark.read.parquet(third.table_path).orderBy("customer_id").collect()][-3:]
+    names = [r.first_name for r in spark.read.parquet(third.members_path).orderBy("customer_id").collect()][-3:]
     assert names == ["One", "Three", "Two"]
 
 
+def test_all_posts_run_once_and_leave_the_input_alone(spark, data_dir, tmp_path):
+    folder, out = str(data_dir / "sf0.001"), str(tmp_path / "all")
+    before = club_tables(spark, folder).order_lines.count()
+    outcomes = jobs.replay_all_posts(spark, folder, out)
+    first = run_change_batch(spark, folder, out, "all")
+    assert not first.applied_now
+    posts = outcomes.groupBy("form", "outcome").count().collect()
+    assert sum(r["count"] for r in posts) == sum(t.select("change_id").distinct().count() for t in (
+        club_tables(spark, folder).member_changes, club_tables(spark, folder).order_changes))
+    assert spark.read.parquet(first.rejects_path).count() == sum(r["count"] for r in posts if r.outcome != "applied")
+    assert club_tables(spark, folder).order_lines.count() == before
+    assert spark.read.parquet(first.order_lines_path).columns == club_tables(spark, folder).order_lines.columns
+
+
 def test_export_is_refreshed_by_a_new_day_and_resumed_after_a_stop(spark, data_dir, tmp_path):
     folder, out = str(data_dir / "sf0.001"), str(tmp_path / "reports")
     written = lambda day: [t.written_now for t in export_reports(spark, folder, out, day)]

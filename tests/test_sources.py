@@ -50,5 +50,5 @@ def test_change_batch_written_once_and_resumable(spark, data_dir, tmp_path):
     assert first.applied_now and not second.applied_now
     t = club_tables(spark, folder)
     expected = changes.apply_order_changes(t.order_lines, t.order_changes, t.members, t.staff)
-    assert_same_rows(spark_rows(spark.read.parquet(first.table_path)), spark_rows(expected.table))
+    assert_same_rows(spark_rows(spark.read.parquet(first.order_lines_path)), spark_rows(expected.table))
     assert_same_rows(spark_rows(spark.read.parquet(first.rejects_path)), spark_rows(expected.rejects))
