@@ -62,3 +62,8 @@ def price_text(c) -> Column:
 def money_text(c, currency: str = "") -> Column:
     """An amount with two decimals, followed by a space and the currency if one is given."""
     return F.when(_col(c).isNotNull(), F.format_string(f"%.2f {currency}".rstrip(), _col(c)))
+
+
+def euro_text(c) -> Column:
+    """A decimal amount of cents as the leaderboards print it: '1234.50 €'."""
+    return F.concat(_col(c).cast("decimal(38,2)").cast("string"), F.lit(" €"))

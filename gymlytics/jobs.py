@@ -13,15 +13,27 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from gymlytics.operators import (baskets, browse, campaigns, changes, customers, leaderboards, learned,
-                                 products, quality, recommend, staff, timeseries)
+                                 products, quality, recommend, sales, staff, timeseries)
+from gymlytics.operators.search_index import SearchIndex
 from gymlytics.plans import reports
 from gymlytics.plans.change_batches import BatchOutput, run_change_batch
 from gymlytics.session import checkpoint_root, scratch_path
-from gymlytics.sources import ingest
+from gymlytics.sources import ingest, tables
 from gymlytics.sources.sinks import write_snapshot
 from gymlytics.sources.tables import club_tables
 
 REPORT_DAY = dt.date(2026, 7, 1)
+BACKTEST_DAY = dt.date(2026, 1, 1)
+SAVED_TEXTS = {
+    "bestsellers": "SELECT Description, SUM(Amount) AS Total FROM Order_data GROUP BY Description ORDER BY Total DESC, Description LIMIT 10",
+    "staff": "SELECT DepartmentID, COUNT(*) AS Total FROM Employees_data GROUP BY DepartmentID ORDER BY DepartmentID",
+}
+SEARCH_TERMS = (" Stöck ", "STÖCK", "r_ß%i", "é", "-2", "retreat%7", "germany_", "a\\b")
+
+
+def _written(df: DataFrame, path: str | None, name: str) -> DataFrame:
+    """df written as a snapshot at `path`, or at a new place below the checkpoint folder."""
+    return df.sparkSession.read.schema(df.schema).parquet(write_snapshot(df, path or scratch_path(df.sparkSession, name)))
 
 
 # Browsing -------------------------------------------------------------------------------
@@ -218,9 +230,20 @@ def anchor_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return recommend.anchor_recommendations(t.members, t.order_lines)
 
 
-def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+def product_recommendations(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Write the recommendation lists of all members and return them."""
+    t = club_tables(spark, folder)
+    return _written(recommend.product_recommendations(t.members, t.order_lines), out_folder, "recommendations")
+
+
+def recommendation_backtest(spark: SparkSession, folder: str, cutoff=BACKTEST_DAY) -> DataFrame:
     t = club_tables(spark, folder)
-    return recommend.product_recommendations(t.members, t.order_lines)
+    return recommend.recommendation_backtest(t.members, t.order_lines, cutoff)
+
+
+def campaign_mailing_list(spark: SparkSession, folder: str, as_of=REPORT_DAY) -> DataFrame:
+    t = club_tables(spark, folder)
+    return campaigns.campaign_mailing_list(t.members, t.order_lines, as_of)
 
 
 def recommendation_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -297,9 +320,7 @@ def duplicate_order_submissions(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_order_lines(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
     """Write the order table without repeated submissions as a new snapshot and return it."""
-    lines = quality.dedup_order_lines(club_tables(spark, folder).order_lines)
-    target = out_folder or scratch_path(spark, "order-lines-once")
-    return spark.read.schema(lines.schema).parquet(write_snapshot(lines, target))
+    return _written(quality.dedup_order_lines(club_tables(spark, folder).order_lines), out_folder, "order-lines-once")
 
 
 def late_arrivals(spark: SparkSession, folder: str, as_of=REPORT_DAY) -> DataFrame:
@@ -388,6 +409,40 @@ def member_change_history(spark: SparkSession, folder: str) -> DataFrame:
     return changes.member_change_history(t.members, t.member_changes, t.order_lines)
 
 
+def clean_sales_lines(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Write the cleaned sales table (lines) and the unusable lines (quarantine); return the former."""
+    t = club_tables(spark, folder)
+    out, cleaned = out_folder or scratch_path(spark, "sales"), sales.clean_sales_lines(t.order_lines, t.members, t.staff)
+    _written(cleaned.quarantine, f"{out}/quarantine", "")
+    return _written(cleaned.lines, f"{out}/lines", "")
+
+
+def erase_members(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Write the customer, order and post tables without the erased customers; return the order table."""
+    t = club_tables(spark, folder)
+    out, erased = out_folder or scratch_path(spark, "erased"), sales.erase_members(t.members, t.member_changes, t.order_lines)
+    for name in ("members", "member_changes"):
+        _written(getattr(erased, name), f"{out}/{name}.parquet", "")
+    return _written(erased.order_lines, f"{out}/order_lines.parquet", "")
+
+
+def membership_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.membership_periods(club_tables(spark, folder).order_lines)
+
+
+def answer_searches(spark: SparkSession, folder: str, terms: tuple[str, ...] = SEARCH_TERMS, index_folder: str | None = None) -> DataFrame:
+    """Answers from the search index in `index_folder`; without one, an index is written first."""
+    index = SearchIndex(spark, index_folder or scratch_path(spark, "search-index"))
+    if not index_folder:
+        t = club_tables(spark, folder)
+        index.build(t.members, t.order_lines, t.staff)
+    return index.answer(list(terms))
+
+
+def run_sql_texts(spark: SparkSession, folder: str, texts: dict[str, str] | None = None) -> DataFrame:
+    return tables.run_sql_texts(spark, folder, texts or SAVED_TEXTS)
+
+
 # Typed tables -------------------------------------------------------------------------------
 
 def _typed(spark: SparkSession, folder: str, name: str, out_folder: str | None) -> DataFrame:

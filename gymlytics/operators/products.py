@@ -6,7 +6,7 @@ products. Every line counts, whatever its customer, employee or date.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gymlytics.functions.dates import parse_ymd
@@ -73,6 +73,11 @@ def product_sales_summary(order_lines: DataFrame) -> DataFrame:
                  F.max(d).alias("last_sale")))
 
 
+def canonical_name(c: str = "description") -> Column:
+    """A product text trimmed, with single spaces and in lower case."""
+    return F.lower(F.regexp_replace(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""), r"(?U)\s+", " "))
+
+
 def product_name_variants(order_lines: DataFrame) -> DataFrame:
     """Descriptions that differ only in case or spacing, with their sales.
 
@@ -80,10 +85,8 @@ def product_name_variants(order_lines: DataFrame) -> DataFrame:
     Aggregating per description first keeps the second grouping as small as the catalogue.
     """
     per_text = product_units(order_lines)
-    canon = F.lower(F.regexp_replace(F.regexp_replace("description", r"(?U)^\s+|\s+$", ""),
-                                     r"(?U)\s+", " "))
     w = Window.partitionBy("canonical")
-    return (per_text.withColumn("canonical", canon)
+    return (per_text.withColumn("canonical", canonical_name())
             .withColumn("_variants", F.count(F.lit(1)).over(w))
             .filter(F.col("_variants") >= 2)
             .select("canonical", "description", "lines", "units"))

@@ -12,9 +12,10 @@ from pyspark.sql.types import StructType
 
 from gymlytics.sources.ingest import typed_members, typed_staff
 from gymlytics.sources.schemas import MEMBERS, STAFF
+from gymlytics.sources.sinks import write_snapshot
 
 FORMAT = {"header": True, "encoding": "UTF-8", "escape": '"', "ignoreLeadingWhiteSpace": False,
-          "ignoreTrailingWhiteSpace": False}
+          "ignoreTrailingWhiteSpace": False, "lineSep": "\n"}
 
 
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -22,8 +23,14 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def read_seed_members_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read customer CSV (a file or a folder of files) into the typed table."""
-    return typed_members(_read(spark, path, MEMBERS))
+    """Read customer CSV (a file or a folder of files) into the typed table. Empty names and countries are empty texts."""
+    return typed_members(_read(spark, path, MEMBERS).fillna("", ["first_name", "last_name", "country"]))
+
+
+def load_member_csv(spark: SparkSession, path: str, out_path: str) -> DataFrame:
+    """Write the typed customer table from CSV and return it."""
+    columns = ["customer_id", "first_name", "last_name", "age", "birth_date", "country"]
+    return spark.read.parquet(write_snapshot(read_seed_members_csv(spark, path).select(*columns), out_path))
 
 
 def read_seed_staff_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -33,4 +40,4 @@ def read_seed_staff_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def write_seed_staff_csv(staff: DataFrame, path: str) -> None:
     """Write staff in the seed layout as one CSV file (staff tables are small)."""
-    staff.select(STAFF.names).coalesce(1).write.mode("overwrite").options(**FORMAT, lineSep="\n").csv(path)
+    staff.select(STAFF.names).coalesce(1).write.mode("overwrite").options(**FORMAT).csv(path)

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gymlytics.functions.ranking import global_position
 from gymlytics.sources.schemas import TABLE_SCHEMAS
 
 
@@ -50,6 +53,33 @@ def club_tables(spark: SparkSession, folder: str) -> ClubTables:
     return ClubTables(spark, folder)
 
 
+# The web application's names for the tables and their columns.
+WEB_NAMES = {
+    "Customer_data": ("members", {"customer_id": "CustomerID", "first_name": "FirstName", "last_name": "LastName", "age": "Age",
+                                  "birth_date": "BirthDate", "country": "Country"}),
+    "Employees_data": ("staff", {"employee_id": "EmployeeID", "first_name": "FirstName", "last_name": "LastName", "email": "Email", "age": "Age",
+                                 "country": "Country", "hire_date": "HireDate", "job_id": "JobID", "salary": "Salary", "manager_id": "ManagerID",
+                                 "department_id": "DepartmentID"}),
+    "Order_data": ("order_lines", {"order_id": "OrderID", "customer_id": "CustomerID", "employee_id": "EmployeeID", "description": "Description",
+                                   "price": "Price", "amount": "Amount", "order_date": "Date"}),
+}
+
+
+def run_sql_texts(spark: SparkSession, folder: str, texts: dict[str, str]) -> DataFrame:
+    """Rows of saved SQL texts over the web application's tables: name, position in the text's order, and cells as text."""
+    for view, (table, columns) in WEB_NAMES.items():
+        read_table(spark, folder, table).select(*(F.col(c).alias(name) for c, name in columns.items())).createOrReplaceTempView(view)
+
+    def rows(name: str, text: str) -> DataFrame:
+        result = spark.sql(text)
+        cells = [f"c{i}" for i in range(len(result.columns))]
+        named = F.array(*(F.struct(F.lit(column).alias("name"), F.col(cell).cast("string").alias("value")) for column, cell in zip(result.columns, cells)))
+        kept = result.toDF(*cells).withColumn("place", F.monotonically_increasing_id())
+        return global_position(kept, [F.col("place")]).select(F.lit(name).alias("name"), "position", named.alias("cells"))
+
+    return reduce(DataFrame.unionByName, (rows(*item) for item in texts.items()))
+
+
 def register_views(spark: SparkSession, folder: str) -> list[str]:
     """Register every stored table of the snapshot as a temporary view named after it,
     so reports can also be written as SQL text (spark.sql) over the same files."""
