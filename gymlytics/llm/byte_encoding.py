@@ -20,6 +20,8 @@ from gymlytics.llm.word_memory import WordMemory
 # The pattern that byte-level vocabularies of this kind are trained with.
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+AFTER_WHITE_SPACE = [f"{chr(c)} " for c in range(0x3001) if chr(c).isspace()]  # a space behind each kind of white space
+
 
 @cache
 def byte_letters() -> list[str]:
@@ -60,7 +62,9 @@ class ByteEncoder:
     @staticmethod
     def words(text: str) -> list[str]:
         """The text cut at, and without, the spaces that follow anything but white space."""
-        return re.split(r"(?<=\S) ", text) if re.search(r"^ |\s ", text) else text.split(" ")
+        if text.startswith(" ") or any(pair in text for pair in AFTER_WHITE_SPACE):
+            return re.split(r"(?<=\S) ", text)
+        return text.split(" ")
 
     def word_ids(self, words: list[str]) -> list[bytes]:
         """The ids of words, each with a space before it."""

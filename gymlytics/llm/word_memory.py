@@ -25,7 +25,7 @@ class WordMemory(Generic[T]):
         known = self.known
         if len(known) > self.most_words or self.characters > self.most_characters:
             self._make_room()
-        new = [w for w in set(words) if w not in known]
+        new = list(set(words).difference(known))
         if new:
             known.update(zip(new, self.compute(new)))
             self.characters += sum(map(len, new))
