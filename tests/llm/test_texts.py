@@ -13,7 +13,7 @@ import pytest
 from gymlytics.llm import jobs
 from gymlytics.llm.chat import canonical_turns, format_turns, plain, read_back
 from gymlytics.llm.licences import file_licences
-from gymlytics.llm.page_text import main_text
+from gymlytics.llm.page_text import main_text, shared_lines, text_blocks
 from gymlytics.llm.token_files import WaveletMatrix, read_file, write_token_files
 from gymlytics.llm.toxicity import fit, score_toxicity, word_buckets
 
@@ -27,6 +27,33 @@ def test_articles_of_stored_pages(spark, documents_folder):
         assert r.n_chars == len(r.text)
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<article><header class="entry-header"><h1>Title</h1></header><p>Body</p>', "Title\n\nBody"),
+    ('<article><div class="share-price">Up 3 %</div><div class="share-buttons">Post</div><div class="share">Mail</div>x', "Up 3 %\n\nx"),
+    ('<p class="notice">Ad<p>Story one<p>Story two', "Story one\n\nStory two"),
+    ('<ul><li class="ad">Buy<li>One<ul><li>Two</ul><li>Three</ul><table><tr><td class="promo">Buy<td>Four<tr><td>Five</table>', "One\n\nTwo\n\nThree\n\nFour\n\nFive"),
+    ('<dl><dt class="nav">Go<dd>Six</dl><div class="site-header">Shop</div><div class="notice"><p>a<p>b</div>c', "Six\n\nc"),
+    ('<article><p class="notice">Ad<ul><li>Seven</ul><aside><p>x</aside><p>Eight', "Seven\n\nEight"),
+])
+def test_blocks_of_titles_and_of_elements_without_end_tag(page, text):
+    assert "\n\n".join(line for _, line in text_blocks(page)) == text
+
+
+def test_shared_lines_of_short_and_long_pages():
+    random = np.random.default_rng(4)
+    for _ in range(200):
+        a, b = (list(map(str, random.integers(0, 6, random.integers(0, 12)))) for _ in "ab")
+        longest = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                longest[i + 1][j + 1] = longest[i][j] + 1 if x == y else max(longest[i][j + 1], longest[i + 1][j])
+        places = sorted(shared_lines(a, b))
+        rest = iter(b)
+        assert len(places) == longest[-1][-1] and all(a[i] in rest for i in places)
+    long = [f"line {i}" for i in range(100_000)]
+    assert len(shared_lines(long, ["x", *long[::2]])) == 50_000
+
+
 def test_template_lines_of_a_host_are_deleted(spark):
     def page(n):
         return (f"<body><div>Our  shop</div><div class='cookie-notice'>Cookies {n}</div><div>Story {n} &amp; more<br>end</div>"
