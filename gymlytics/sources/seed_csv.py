@@ -23,14 +23,15 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def read_seed_members_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read customer CSV (a file or a folder of files) into the typed table. Empty names and countries are empty texts."""
-    return typed_members(_read(spark, path, MEMBERS).fillna("", ["first_name", "last_name", "country"]))
+    """Read customer CSV (a file or a folder of files) into the typed table."""
+    return typed_members(_read(spark, path, MEMBERS))
 
 
 def load_member_csv(spark: SparkSession, path: str, out_path: str) -> DataFrame:
-    """Write the typed customer table from CSV and return it."""
+    """Write the typed customer table from CSV and return it. Empty names and countries are empty texts, not null."""
     columns = ["customer_id", "first_name", "last_name", "age", "birth_date", "country"]
-    return spark.read.parquet(write_snapshot(read_seed_members_csv(spark, path).select(*columns), out_path))
+    members = read_seed_members_csv(spark, path).select(*columns).fillna("", ["first_name", "last_name", "country"])
+    return spark.read.parquet(write_snapshot(members, out_path))
 
 
 def read_seed_staff_csv(spark: SparkSession, path: str) -> DataFrame:
