@@ -3,108 +3,159 @@
 Every window of 13 consecutive words of a benchmark item is a pattern; an item with fewer
 words is one pattern. Patterns of equal length share one search table: the last words of the
 current position (a block) say how far the search may move on without missing a pattern, and
-where they can end a pattern, the bucket of that block lists the patterns to compare directly.
+where they can end a pattern, the bucket of that block holds the patterns to compare directly.
 
-The benchmark is searched in blocks of bounded size, so a task holds the tables of a few
-megabytes of items however large the benchmark is.
+Tables are arrays of numbers, about six times as large as the items' text. The benchmark is
+searched in blocks of bounded size, each in a stage of its own, so a task holds the tables of a
+few megabytes of items however large the benchmark is.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from functools import cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gymlytics.llm.storage import with_results
+from gymlytics.llm.hashing import mix, word_hashes
+from gymlytics.llm.storage import stored, with_results
 
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 WINDOW = 13
 BLOCK_WORDS = 3
 ITEM_BYTES = 16 << 20
+UPPER_HALF = np.uint64(0xFFFFFFFF00000000)
 
-Words = tuple[bytes, ...]
 
+@cache
+def in_word() -> np.ndarray:
+    """Bytes that belong to words; A-Z count as a-z."""
+    return np.array([WORD.match(bytes([b]).lower()) is not None for b in range(256)])
 
-def words_of(text: str | None) -> list[bytes]:
-    """The UTF-8 words of a text with A-Z lowered."""
-    return WORD.findall((text or "").encode("utf-8", "replace").lower())
 
+def words_of(text: bytes) -> list[bytes]:
+    """The words of a UTF-8 text with A-Z lowered."""
+    return WORD.findall(text.lower())
 
-@dataclass
-class SearchTable:
-    """Patterns of one length: shifts by block, and the patterns that end with each block."""
-
-    length: int
-    shifts: dict[Words, int] = field(default_factory=dict)
-    buckets: dict[Words, dict[Words, set]] = field(default_factory=lambda: defaultdict(dict))
-
-    @property
-    def block(self) -> int:
-        return min(BLOCK_WORDS, self.length)
-
-    def add(self, pattern: Words, item) -> None:
-        size = self.block
-        for end in range(size, self.length + 1):
-            part = pattern[end - size:end]
-            self.shifts[part] = min(self.shifts.get(part, self.length), self.length - end)
-        self.buckets[pattern[-size:]].setdefault(pattern, set()).add(item)
-
-    def search(self, words: list[bytes]):
-        """(start, items) of each occurrence of a pattern."""
-        size, length, shifts = self.block, self.length, self.shifts
-        furthest, end, n = length - size + 1, length, len(words)
-        while end <= n:
-            block = tuple(words[end - size:end])
-            shift = shifts.get(block, furthest)
-            if shift:
-                end += shift
-                continue
-            if items := self.buckets[block].get(tuple(words[end - length:end])):
-                yield end - length, items
-            end += 1
 
+def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """The hash of every `length` consecutive words."""
+    n = max(0, len(words) - length + 1)
+    runs = np.zeros(n, np.uint64)
+    for i in range(length):
+        runs += words[i:i + n] * np.uint64(pow(0xD6E8FEB86659FD93, i, 1 << 64))
+    return mix(runs)
 
-def search_tables(items: list[tuple[object, str | None]], window: int = WINDOW) -> list[SearchTable]:
-    """One table for each pattern length that the items have."""
-    tables: dict[int, SearchTable] = {}
-    for item, text in items:
-        words = words_of(text)
-        length = min(window, len(words))
-        if length:
-            table = tables.setdefault(length, SearchTable(length))
-            for i in range(len(words) - length + 1):
-                table.add(tuple(words[i:i + length]), item)
-    return list(tables.values())
 
+def bucket_keys(suffixes: np.ndarray, patterns: np.ndarray) -> np.ndarray:
+    """Keys that put patterns with the same last words side by side, in order of their own hash."""
+    return (suffixes & UPPER_HALF) | (patterns >> np.uint64(32))
 
-def _search(tables, window: int):
+
+class SearchTable:
+    """Patterns of one length: shifts by block, and where the patterns of each bucket start."""
+
+    def __init__(self, length: int, words: np.ndarray, starts: np.ndarray, items: np.ndarray) -> None:
+        """`words` are the hashes of all items' words; a pattern of `items` begins at each of `starts`."""
+        self.length, self.block = length, min(BLOCK_WORDS, length)
+        blocks, patterns = run_hashes(words, self.block), run_hashes(words, length)[starts]
+        self.mask = np.uint64((1 << max(12, (4 * len(starts)).bit_length())) - 1)
+        last = length - self.block
+        self.shifts = np.full(int(self.mask) + 1, last + 1, np.uint8)
+        for i in range(last + 1):  # later blocks of a pattern allow smaller shifts and overwrite larger ones
+            self.shifts[blocks[starts + i] & self.mask] = last - i
+        keys = bucket_keys(blocks[starts + last], patterns)
+        order = np.lexsort((items, patterns, keys))
+        same = np.zeros(len(order), bool)  # a pattern that an item repeats
+        same[1:] = np.all([x[order[1:]] == x[order[:-1]] for x in (items, patterns, keys)], axis=0)
+        order = order[~same]
+        self.keys, self.starts = keys[order], starts[order]
+
+    def candidates(self, words: np.ndarray, blocks: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """(place, starts of patterns to compare) wherever a text can hold a pattern."""
+        shifts = self.shifts[blocks[:max(0, len(words) - self.block + 1)] & self.mask].tobytes()
+        at, last = self.length - self.block, len(shifts)
+        while at < last:
+            if shift := shifts[at]:
+                at += shift
+                continue
+            place = at - self.length + self.block
+            key = bucket_keys(blocks[at:at + 1], run_hashes(words[place:place + self.length], self.length))
+            first, end = np.searchsorted(self.keys, key[0]), np.searchsorted(self.keys, key[0], "right")
+            if first < end:
+                yield place, self.starts[first:end]
+            at += 1
+
+
+class Patterns:
+    """The windows of benchmark items (id, text), ready to be searched for."""
+
+    def __init__(self, items: list[tuple[str | None, str | None]], window: int = WINDOW) -> None:
+        self.ids = [item for item, _ in items]
+        texts, lengths, counts = [], [np.zeros(1, np.int64)], [0]
+        for _, text in items:
+            words = words_of((text or "").encode())
+            texts.append(b"".join(w + b" " for w in words))
+            lengths.append(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+            counts.append(len(words))
+        self.text = b"".join(texts)
+        self.offsets = np.cumsum(np.concatenate(lengths))  # where each word starts in the text
+        self.first = np.cumsum(counts)  # first word of each item
+        hashes, _ = word_hashes(pa.array([self.text], pa.large_binary()).cast(pa.large_string()), in_word())
+        sizes = np.diff(self.first)
+        of = np.repeat(np.arange(len(items)), sizes)
+        left = self.first[1:][of] - np.arange(len(of))  # words from here to the item's end
+        self.tables = []
+        for length in np.unique(np.minimum(sizes, window)):
+            if length:
+                starts = np.flatnonzero((np.minimum(sizes, window)[of] == length) & (left >= length))
+                self.tables.append(SearchTable(int(length), hashes, starts, of[starts]))
+
+    def search(self, texts: pa.Array) -> Iterator[tuple[int, list[tuple[int, int]], set[str]]]:
+        """Per text its number of words, the word ranges that equal a pattern, and the ids of the items."""
+        hashes, firsts = word_hashes(texts, in_word())
+        blocks = {size: run_hashes(hashes, size) for size in {t.block for t in self.tables}}
+        for text, a, b in zip(texts, firsts[:-1], firsts[1:]):
+            edges, compared, ranges, found = None, {}, [], set()
+            for table in self.tables:
+                for place, starts in table.candidates(hashes[a:b], blocks[table.block][a:b]):
+                    if edges is None:
+                        raw = text.as_py().encode()
+                        inside = np.pad(in_word()[np.frombuffer(raw, np.uint8)], 1)
+                        edges = np.flatnonzero(inside[1:] != inside[:-1])  # starts and ends of words in turn
+                    end = place + table.length
+                    words = b"".join(w + b" " for w in words_of(raw[edges[2 * place]:edges[2 * end - 1]]))
+                    if words not in compared:
+                        equal = [s for s in starts if self.text[self.offsets[s]:self.offsets[s + table.length]] == words]
+                        found.update(self.ids[i] for i in np.searchsorted(self.first, equal, "right") - 1)
+                        compared[words] = bool(equal)
+                    if compared[words]:
+                        ranges.append((place, end))
+            yield int(b - a), ranges, found - {None}
+
+
+def _search(patterns):
     """Add one block's hits (word ranges, joined) and items to those found so far."""
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        texts = batch.column(batch.schema.get_field_index("_text"))
-        earlier = [batch.column(batch.schema.get_field_index(c)).to_pylist() for c in ("_hits", "_items")]
+        column = lambda name: batch.column(batch.schema.get_field_index(name))
         counts, hits, items = [], [], []
-        for text, old, known in zip(texts, *earlier):
-            words = words_of(text.as_py())
-            ranges, found = [tuple(r.values()) for r in old], set(known)
-            for table in tables.value:
-                for start, of in table.search(words):
-                    ranges.append((start, start + table.length))
-                    found |= of
+        for (n, ranges, found), old, known in zip(patterns.value.search(column("_text")), column("_hits").to_pylist(),
+                                                  column("_items").to_pylist()):
             joined = []
-            for start, end in sorted(ranges):
+            for start, end in sorted([*(tuple(r.values()) for r in old), *ranges]):
                 if joined and start <= joined[-1]["end"]:
                     joined[-1]["end"] = max(end, joined[-1]["end"])
                 else:
                     joined.append({"start": start, "end": end})
-            counts.append(len(words))
+            counts.append(n)
             hits.append(joined)
-            items.append(sorted(found - {None}))
+            items.append(sorted(found.union(known)))
         span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
         return [pa.array(counts, pa.int64()), pa.array(hits, pa.list_(span)), pa.array(items, pa.list_(pa.string()))]
 
@@ -129,9 +180,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
                               "_items": F.expr("cast(array() as array<string>)")})
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).toArrow()
-        tables = search_tables(list(zip(*(c.to_pylist() for c in rows.columns))), window)
-        found = with_results(found, "_n long, _hits array<struct<start:bigint,end:bigint>>, _items array<string>",
-                             _search(spark.sparkContext.broadcast(tables), window))
+        patterns = Patterns(list(zip(*(c.to_pylist() for c in rows.columns))), window)
+        found = with_results(found if block == 0 else stored(found, "benchmark-hits"),
+                             "_n long, _hits array<struct<start:bigint,end:bigint>>, _items array<string>",
+                             _search(spark.sparkContext.broadcast(patterns)))
     hit = F.aggregate("_hits", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
     return (found.withColumns({"n_words": F.col("_n"), "n_hit": hit, "items": F.col("_items")})
             .withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * 100 >= F.col("n_words") * least_percent))

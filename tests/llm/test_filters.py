@@ -1,11 +1,13 @@
 """Quality rules and benchmark search against plain Python versions of their definitions."""
 
 import hashlib
+import pickle
+import random
 import re
 from collections import Counter
 
-from gymlytics.llm import jobs
-from gymlytics.llm.decontamination import find_contamination
+from gymlytics.llm import decontamination, jobs
+from gymlytics.llm.decontamination import Patterns, find_contamination
 from gymlytics.llm.quality import judge_quality
 
 
@@ -92,3 +94,26 @@ def test_contamination_by_short_overlapping_and_odd_items(spark):
         assert (r.n_words, r.n_hit, len(r["items"]), r.contaminated) == (*expected[:3], expected[4]), r.text
     assert find_contamination(docs, benchmark.limit(0)).where("contaminated").count() == 0
     assert find_contamination(docs.limit(0), benchmark).count() == 0
+
+
+def test_benchmarks_of_several_blocks(spark, monkeypatch):
+    """Few different words, so that windows recur within items, across items and across blocks."""
+    monkeypatch.setattr(decontamination, "ITEM_BYTES", 1500)
+    rng = random.Random(3)
+    phrases = [" ".join(rng.choices(["a", "b", "É", "of the"], k=9)) for _ in range(30)]
+    text = lambda n: ", ".join(rng.choices(phrases, k=n))
+    items = [(i, text(rng.randrange(1, 6))) for i in range(40)] + [(90, "a b"), (91, None)]
+    texts = [text(rng.randrange(12)) for _ in range(60)] + [None, "a"]
+    got = find_contamination(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                             spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert len(got) == len(texts)
+    for r in got:
+        expected = contamination(texts[r.doc_id], items)
+        assert (r.n_words, r.n_hit, hashlib.sha256(",".join(r["items"]).encode()).hexdigest(), r.contaminated) == (
+            *expected[:2], *expected[3:]), r.text
+
+
+def test_search_tables_stay_near_the_size_of_their_texts():
+    rng = random.Random(4)
+    items = [(str(i), " ".join(f"w{rng.randrange(10**5)}" for _ in range(400))) for i in range(300)]
+    assert len(pickle.dumps(Patterns(items))) < 8 * sum(len(text) for _, text in items)
