@@ -43,12 +43,12 @@ def words_of(text: bytes) -> list[bytes]:
     return WORD.findall(text.lower())
 
 
-def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """The hash of every `length` consecutive words."""
+def run_hashes(words: np.ndarray, length: int, places: np.ndarray | None = None) -> np.ndarray:
+    """The hash of every `length` consecutive words, or of those that start at the given places."""
     n = max(0, len(words) - length + 1)
-    runs = np.zeros(n, np.uint64)
+    runs = np.zeros(n if places is None else len(places), np.uint64)
     for i in range(length):
-        runs += words[i:i + n] * np.uint64(pow(0xD6E8FEB86659FD93, i, 1 << 64))
+        runs += (words[i:i + n] if places is None else words[places + i]) * np.uint64(pow(0xD6E8FEB86659FD93, i, 1 << 64))
     return mix(runs)
 
 
@@ -76,20 +76,28 @@ class SearchTable:
         order = order[~same]
         self.keys, self.starts = keys[order], starts[order]
 
-    def candidates(self, words: np.ndarray, blocks: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """(place, starts of patterns to compare) wherever a text can hold a pattern."""
-        shifts = self.shifts[blocks[:max(0, len(words) - self.block + 1)] & self.mask].tobytes()
-        at, last = self.length - self.block, len(shifts)
-        while at < last:
-            if shift := shifts[at]:
-                at += shift
-                continue
-            place = at - self.length + self.block
-            key = bucket_keys(blocks[at:at + 1], run_hashes(words[place:place + self.length], self.length))
-            first, end = np.searchsorted(self.keys, key[0]), np.searchsorted(self.keys, key[0], "right")
-            if first < end:
-                yield place, self.starts[first:end]
-            at += 1
+    def candidates(self, words: np.ndarray, blocks: np.ndarray, texts: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        """(text, place, starts of patterns to compare) wherever a text can hold a pattern.
+
+        `texts` says at which word each text starts; the search moves through one text at a time.
+        """
+        shifts = self.shifts[blocks & self.mask].tobytes()
+        reached = []
+        for first, end in zip(texts[:-1].tolist(), texts[1:].tolist()):
+            at, last = first + self.length - self.block, end - self.block
+            while at <= last:
+                shift = shifts[at]
+                if not shift:
+                    reached.append(at)
+                at += shift or 1
+        ends = np.array(reached, np.int64)
+        places = ends - (self.length - self.block)
+        keys = bucket_keys(blocks[ends], run_hashes(words, self.length, places))
+        first, end = np.searchsorted(self.keys, keys), np.searchsorted(self.keys, keys, "right")
+        known = np.flatnonzero(first < end)
+        of = np.searchsorted(texts, places[known], "right") - 1
+        for text, place, a, b in zip(of.tolist(), (places[known] - texts[of]).tolist(), first[known], end[known]):
+            yield text, place, self.starts[a:b]
 
 
 class Patterns:
@@ -120,23 +128,27 @@ class Patterns:
         """Per text its number of words, the word ranges that equal a pattern, and the ids of the items."""
         hashes, firsts = word_hashes(texts, in_word())
         blocks = {size: run_hashes(hashes, size) for size in {t.block for t in self.tables}}
-        for text, a, b in zip(texts, firsts[:-1], firsts[1:]):
-            edges, compared, ranges, found = None, {}, [], set()
-            for table in self.tables:
-                for place, starts in table.candidates(hashes[a:b], blocks[table.block][a:b]):
-                    if edges is None:
-                        raw = text.as_py().encode()
-                        inside = np.pad(in_word()[np.frombuffer(raw, np.uint8)], 1)
-                        edges = np.flatnonzero(inside[1:] != inside[:-1])  # starts and ends of words in turn
-                    end = place + table.length
-                    words = b"".join(w + b" " for w in words_of(raw[edges[2 * place]:edges[2 * end - 1]]))
-                    if words not in compared:
-                        equal = [s for s in starts if self.text[self.offsets[s]:self.offsets[s + table.length]] == words]
-                        found.update(self.ids[i] for i in np.searchsorted(self.first, equal, "right") - 1)
-                        compared[words] = bool(equal)
-                    if compared[words]:
-                        ranges.append((place, end))
-            yield int(b - a), ranges, found - {None}
+        reached: dict[int, list[tuple[int, int, np.ndarray]]] = {}
+        for table in self.tables:
+            for text, place, starts in table.candidates(hashes, blocks[table.block], firsts):
+                reached.setdefault(text, []).append((place, place + table.length, starts))
+        for text, n in enumerate(np.diff(firsts).tolist()):
+            yield n, *(self.compare(texts[text].as_py().encode(), reached[text]) if text in reached else ([], set()))
+
+    def compare(self, text: bytes, reached: list[tuple[int, int, np.ndarray]]) -> tuple[list[tuple[int, int]], set[str]]:
+        """The word ranges (start, end) that equal one of their patterns, and the ids of the items of those."""
+        inside = np.pad(in_word()[np.frombuffer(text, np.uint8)], 1)
+        edges = np.flatnonzero(inside[1:] != inside[:-1])  # starts and ends of words in turn
+        compared, ranges, found = {}, [], set()
+        for place, end, starts in reached:
+            words = b"".join(w + b" " for w in words_of(text[edges[2 * place]:edges[2 * end - 1]]))
+            if words not in compared:
+                equal = [s for s in starts if self.text[self.offsets[s]:self.offsets[s + end - place]] == words]
+                found.update(self.ids[i] for i in np.searchsorted(self.first, equal, "right") - 1)
+                compared[words] = bool(equal)
+            if compared[words]:
+                ranges.append((place, end))
+        return ranges, found - {None}
 
 
 def _search(patterns):
