@@ -5,26 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gymlytics.session import checkpoint_root
 
-def prefix_max_before(df: DataFrame, key: str, value: str, out: str,
-                      bucket_width: int = 1 << 20) -> DataFrame:
+
+def _in_ranges(df: DataFrame, keys: list[str], num_partitions: int | None) -> DataFrame:
+    """df in key order over partitions numbered in `_part`, written once so that all uses see the same cuts."""
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(df.sparkSession)
+    return df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+
+
+def prefix_max_before(df: DataFrame, key: str, value: str, out: str, num_partitions: int | None = None) -> DataFrame:
     """For each row, the greatest `value` among rows with a smaller `key` (null if none).
 
-    `key` must be unique. Keys are cut into fixed-width ranges: inside a range a window
-    covers at most `bucket_width` rows, and the maxima of all earlier ranges come from a
-    table with one row per range (small and bounded by key span / width).
+    `key` must be unique. Rows are range-partitioned by key, however far apart the keys lie; a
+    window runs inside each partition, and the maxima of earlier partitions come from a
+    broadcast table with one row per partition.
     """
-    b = F.floor(F.col(key) / bucket_width).alias("_bucket")
-    keyed = df.withColumn("_bucket", b)
-    w_in = (Window.partitionBy("_bucket").orderBy(key)
-            .rowsBetween(Window.unboundedPreceding, -1))
-    per_bucket = keyed.groupBy("_bucket").agg(F.max(value).alias("_bmax"))
-    w_prev = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select("_bucket", F.max("_bmax").over(w_prev).alias("_carry"))
-    return (keyed.withColumn("_local", F.max(value).over(w_in))
-            .join(F.broadcast(carried), "_bucket")
-            .withColumn(out, F.greatest("_local", "_carry"))
-            .drop("_bucket", "_local", "_carry"))
+    parted = _in_ranges(df, [key], num_partitions)
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (parted.groupBy("_part").agg(F.max(value).alias("_max"))
+               .select("_part", F.max("_max").over(earlier).alias("_carry")))
+    within = Window.partitionBy("_part").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    return (parted.withColumn("_local", F.max(value).over(within)).join(F.broadcast(carried), "_part")
+            .withColumn(out, F.greatest("_local", "_carry")).drop("_part", "_local", "_carry"))
 
 
 def previous_in_group(df: DataFrame, group: str, order: list[str], value: str, out: str,
@@ -39,15 +43,8 @@ def previous_in_group(df: DataFrame, group: str, order: list[str], value: str, o
     partition copy is checkpointed so both uses see the same partitioning; the table of
     last rows has one row per partition and is broadcast. (group, *order) must be unique.
     """
-    from gymlytics.session import checkpoint_root
-
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [group, *order]
-    checkpoint_root(spark)
-    parted = (df.repartitionByRange(n, *keys)
-              .withColumn("_part", F.spark_partition_id())
-              .checkpoint(eager=True))
+    parted = _in_ranges(df, keys, num_partitions)
     w = Window.partitionBy("_part", group).orderBy(*order)
     local = parted.withColumn(out, F.lag(value).over(w)) \
         .withColumn("_first", F.row_number().over(w) == 1)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gymlytics.functions.dates import parse_ymd
 from gymlytics.functions.ranking import global_position
-from gymlytics.functions.sequences import previous_in_group
+from gymlytics.functions.sequences import prefix_max_before, previous_in_group
 from gymlytics.operators import baskets, products
 from gymlytics.sources.tables import club_tables
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
@@ -23,6 +23,14 @@ def test_previous_in_group_split_over_many_partitions(spark, data_dir):
     assert_same_rows(spark_rows(got), duckdb_rows(folder, products.PRODUCT_PRICE_CHANGES_SQL))
 
 
+def test_greatest_value_before_keys_that_lie_far_apart(spark):
+    rows = [(i * 10**15 * (-1) ** i, (i * 7919) % 101 if i % 4 else None) for i in range(200)]
+    got = prefix_max_before(spark.createDataFrame(rows, "k long, v int"), "k", "v", "before", num_partitions=23).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        assert r.before == max((v for k, v in rows if k < r.k and v is not None), default=None)
+
+
 def test_global_position_over_many_partitions(spark, data_dir):
     lines = club_tables(spark, str(data_dir / "sf0.01")).order_lines
     ranked = global_position(lines.select("order_id", "description"),
