@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from gymlytics.llm import jobs
 from gymlytics.llm.chat import canonical_turns, format_turns, plain, read_back
@@ -176,6 +177,21 @@ def test_chat_layouts_and_control_strings(spark):
     assert read_back(formatted.limit(0)).count() == 0
 
 
+def test_stored_conversations_read_back_as_they_were(spark, documents_folder):
+    table = spark.read.parquet(f"{documents_folder}/conversations.parquet")
+    turns = {}
+    for r in table.collect():
+        turns.setdefault(r.conv_id, []).append((r.turn, r.role, r.text or ""))
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    expected = {}
+    for conv, of in turns.items():
+        learned = "".join(text for _, role, text in sorted(of) if role == "assistant")
+        expected[conv] = (len(of), sha("".join(f"{role}\n{text}\n" for _, role, text in sorted(of))), len(learned), sha(learned))
+    record = F.to_json(F.struct("role", F.coalesce("text", F.lit("")).alias("text")))
+    found = read_back(format_turns(canonical_turns(table.withColumn("record", record))))
+    assert {r.conv_id: tuple(r)[1:5] for r in found.collect()} == expected
+
+
 def test_toxicity_on_held_out_documents(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
