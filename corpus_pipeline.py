@@ -3,6 +3,8 @@
 Each stage is a function of (spark, docs, folder) that returns the documents it keeps; run()
 writes every stage's result as Parquet below the cluster's checkpoint folder and hands the
 written table to the next, so a lost executor never repeats more than one stage.
+
+An empty table gives an empty result in every stage.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from gymlytics.llm.storage import stored
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that meet the quality rules."""
+    """Documents that meet the quality rules. Null and empty texts go; repeated rows are judged alike and stay."""
     return judge_quality(docs).where("kept").select(docs.columns)
 
 
@@ -37,19 +39,22 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that don't repeat benchmark items."""
+    """Documents that don't repeat benchmark items. Null and empty texts and repeated rows of clean ones stay."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
     return find_contamination(docs, benchmark).where("not contaminated").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix takes them: not at all, once or twice."""
+    """Documents as often as the mix takes them: not at all, once or twice.
+
+    Equal rows are taken alike, null texts cost nothing, and a null source is a source of its own.
+    """
     return (mix_sources(docs).where("copies > 0")
             .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns))
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with their shard and their slot in it."""
+    """Documents with their shard and their slot in it; null texts, rows without an id and repeated rows get theirs too."""
     return shard_documents(docs)
 
 
