@@ -5,7 +5,7 @@ words is one pattern. Patterns of equal length share one search table: the last
 current position (a block) say how far the search may move on without missing a pattern, and
 where they can end a pattern, the bucket of that block holds the patterns to compare directly.
 
-Tables are arrays of numbers, about six times as large as the items' text. The benchmark is
+Tables are arrays of numbers, about five times as large as the items' text. The benchmark is
 searched in blocks of bounded size, each in a stage of its own, so a task holds the tables of a
 few megabytes of items however large the benchmark is.
 """
