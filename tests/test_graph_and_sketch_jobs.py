@@ -116,3 +116,19 @@ def test_collaborative_picks_fill_up_for_large_baskets(spark):
     assert got.keys() == owned.keys()
     assert all(len(set(items)) == 3 and not owned[c] & set(items) for c, items in got.items())
     assert set(got[100]) == {"item 87", "item 88", "item 89"}
+
+
+def test_best_new_products_are_those_of_all_blocks(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    people, products = rng.normal(size=(20, 4)).astype("float32"), rng.normal(size=(300, 4)).astype("float32")
+    owned = {u: sorted({int(i) for i in rng.integers(1, 301, 2 + 14 * u)}) for u in range(20)}
+    buyers = spark.createDataFrame([(u, owned[u], people[u].tolist()) for u in owned], "user int, owned array<int>, features array<float>")
+    factors = spark.createDataFrame([(i + 1, f.tolist()) for i, f in enumerate(products)], "id int, features array<float>")
+    expected = {u: sorted((i for i in range(1, 301) if i not in owned[u]), key=lambda i: -float(people[u] @ products[i - 1]))[:3] for u in owned}
+    for block in (70, 1000):
+        got = defaultdict(list)
+        for r in sorted(learned.best_new_products(buyers, factors, 3, block).collect(), key=lambda r: -r["score"]):
+            got[r["user"]].append(r["product"])
+        assert got == expected
