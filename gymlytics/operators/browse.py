@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gymlytics.functions.ranking import global_position
 from gymlytics.functions.text import full_name, matches_any, normalize_term, price_text
+from gymlytics.sources.tables import broadcast_if_few
 
 MEMBER_COLUMNS = ["customer_id", "first_name", "last_name", "age", "birth_date", "country"]
 ORDER_COLUMNS = ["order_id", "customer_id", "employee_id", "description", "price", "amount",
@@ -57,7 +58,7 @@ def _lines_with_names(order_lines: DataFrame, members: DataFrame, staff: DataFra
                        F.col("last_name").alias("customer_last_name"))
     e = staff.select("employee_id", F.col("first_name").alias("employee_first_name"),
                      F.col("last_name").alias("employee_last_name"))
-    return order_lines.join(c, "customer_id").join(e, "employee_id")
+    return order_lines.join(c, "customer_id").join(broadcast_if_few(e), "employee_id")
 
 
 def _order_search(lines: DataFrame, term: str | None) -> DataFrame:
