@@ -130,6 +130,17 @@ def test_similar_customers_against_all_pairs(spark):
     assert got[100] == {1: 101, 2: 102, 3: 103, 4: 104, 5: 105}
 
 
+def test_nearest_baskets_in_one_and_in_several_blocks(spark):
+    """Every basket keeps its best few only, however many others share its popular products."""
+    rng = random.Random(8)
+    baskets = {b: {*rng.sample(range(4), rng.randint(1, 4)), *rng.sample(range(4, 120), rng.randint(0, 3) * rng.randint(0, 20))} for b in range(400)}
+    df = spark.createDataFrame([(b, sorted(items)) for b, items in baskets.items()], "basket long, items array<int>")
+    likeness = lambda a, b: len(baskets[a] & baskets[b]) / len(baskets[a] | baskets[b])
+    right = sorted((a, o, s) for a in baskets for s, o in sorted(((likeness(a, o), o) for o in baskets if likeness(a, o) >= 0.4), key=lambda n: (-n[0], n[1]))[:4])
+    for block in (1000, 150):
+        assert sorted(map(tuple, learned.nearest_baskets(df, 0.4, 4, block).collect())) == right
+
+
 def test_similar_customers_of_stored_baskets(spark, data_dir):
     t = club_tables(spark, str(data_dir / "sf0.01"))
     baskets = {r.customer_id: set(r["items"]) for r in t.order_lines.join(t.members, "customer_id", "left_semi")
