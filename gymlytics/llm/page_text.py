@@ -4,9 +4,10 @@ Pages of a host are put in order of their URL path, so a page stands beside the
 to it. Text lines that a page shares with its nearest neighbour of another text, in the same
 order (longest common subsequence), and with a further one are the host's template and are
 deleted. Copies of the page, such as print versions and mirrors, don't count as neighbours, and
-without two pages of other texts nearby all lines stay. Lines inside the element that a page
-declares as its article stay even if shared, because quotes, licence notes and reprints recur;
-menus, footers, adverts and the like go even if their words differ on every page.
+without two pages of other texts nearby all lines stay. Inside the element that a page declares as
+its article only whole sections go, those without a line of their own, because quotes and licence
+notes recur in running text. Menus, footers, adverts and the like go even if their words differ on
+every page.
 """
 
 from __future__ import annotations
@@ -42,23 +43,28 @@ IMPLIED_ENDS = (
     ({"tr"}, {"tr", "tbody", "tfoot"}, {"table"}),
     ({"option"}, {"option", "optgroup"}, {"select"}),
 )
+SECTIONS = frozenset(("div", "section"))
 NEAR = 8  # paths on each side that a page is compared with
 
 
 class Blocks(HTMLParser):
-    """Text blocks of a page in order, each with whether it lies in a declared article."""
+    """Text blocks of a page in order, each with its section of the declared article.
+
+    0: outside an article, 1: directly in it, from 2 on: in that div or section within it.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[bool, str]] = []
-        self.open: list[tuple[str, bool, bool]] = []  # tag, skipped, in article
+        self.blocks: list[tuple[int, str]] = []
+        self.open: list[tuple[str, bool, int]] = []  # tag, skipped, section
         self.text: list[str] = []
+        self.sections = 1
 
     def flush(self) -> None:
         line = " ".join("".join(self.text).split())
         self.text.clear()
         if line:
-            self.blocks.append((bool(self.open) and self.open[-1][2], line))
+            self.blocks.append((self.open[-1][2] if self.open else 0, line))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -68,11 +74,13 @@ class Blocks(HTMLParser):
             self.end_implied(tag)
         if tag in EMPTY:
             return
-        _, skipped, article = self.open[-1] if self.open else ("", False, False)
+        _, skipped, article = self.open[-1] if self.open else ("", False, 0)
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         furniture = tag not in ("html", "body", "article", "main") and bool(FURNITURE.search(TITLE.sub("", names) if article else names))
         skipped = skipped or tag in SKIPPED or furniture or (tag == "header" and not article)
-        self.open.append((tag, skipped, article or tag in ("article", "main")))
+        if article and tag in SECTIONS:
+            article = self.sections = self.sections + 1
+        self.open.append((tag, skipped, article or int(tag in ("article", "main"))))
 
     def end_implied(self, tag: str) -> None:
         """Close the elements that end where this one starts."""
@@ -99,8 +107,8 @@ class Blocks(HTMLParser):
             self.text.append(data)
 
 
-def text_blocks(html: str | None) -> list[tuple[bool, str]]:
-    """(in article, text) of each block outside page furniture; only the article's if there is one."""
+def text_blocks(html: str | None) -> list[tuple[int, str]]:
+    """(section, text) of each block outside page furniture; only the article's if there is one."""
     parser = Blocks()
     parser.feed(html or "")
     parser.close()
@@ -136,11 +144,13 @@ def _common_prefix(a: str, b: str) -> int:
     return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
 
 
-def own_lines(lines: list[str], path: str, near: list[tuple[str, list[str]]]) -> list[str]:
+def own_lines(blocks: list[tuple[int, str]], path: str, near: list[tuple[str, list[str]]]) -> list[str]:
     """The lines without the host's template; `near` has the path and lines of neighbouring pages.
 
-    Pages with the same longest line, apart from lines that all pages have, are copies.
+    Pages with the same longest line, apart from lines that all pages have, are copies. In an
+    article, shared lines stay if they stand directly in it or beside own lines of their section.
     """
+    lines = [line for _, line in blocks]
     everywhere = set(lines).intersection(*(other for _, other in near))
     mark = lambda of: max((line for line in of if line not in everywhere), key=len, default=None)
     others: dict[str, list[str]] = {}
@@ -152,18 +162,19 @@ def own_lines(lines: list[str], path: str, near: list[tuple[str, list[str]]]) ->
         return lines
     often = Counter(line for other in different for line in set(other))
     drop = {i for i in shared_lines(lines, different[0]) if often[lines[i]] > 1}
-    return [line for i, line in enumerate(lines) if i not in drop]
+    own_sections = {1, *(section for i, (section, _) in enumerate(blocks) if i not in drop)} - {0}
+    return [line for i, (section, line) in enumerate(blocks) if i not in drop or section in own_sections]
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pages come in order of host and path; a page without an article waits for the next NEAR paths."""
+    """Pages come in order of host and path; each waits for the next NEAR paths."""
     host_now: str | None = None
     window: list[tuple[str, list[str], list[tuple]]] = []  # of one host: path, its first page's lines, waiting pages
 
     def finish(at: int) -> list[tuple]:
         path, _, waiting = window[at]
         near = [w[:2] for w in window[max(0, at - NEAR):at] + window[at + 1:at + 1 + NEAR]] if waiting else []
-        done = [(key, url, "\n\n".join(own_lines(lines, path, near))) for key, url, lines in waiting]
+        done = [(key, url, "\n\n".join(own_lines(blocks, path, near))) for key, url, blocks in waiting]
         waiting.clear()
         return done
 
@@ -185,11 +196,11 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if len(window) > NEAR:
                     rows += finish(len(window) - 1 - NEAR)
                 del window[:-2 * NEAR]
-            if not blocks or blocks[0][0]:
-                rows.append((key, url, "\n\n".join(lines)))
-                continue
-            window[-1][2].append((key, url, lines))
-            if len(window[-1][2]) == 1000:  # many copies of one path go on without waiting for further paths
+            waiting = window[-1][2]
+            if waiting and waiting[-1][2] == blocks:
+                blocks = waiting[-1][2]  # copies of a page are kept once
+            waiting.append((key, url, blocks))
+            if len(waiting) == 1000:  # many copies of one path go on without waiting for further paths
                 rows += finish(len(window) - 1)
         yield batch_of(rows)
     yield batch_of([row for at in range(len(window)) for row in finish(at)])

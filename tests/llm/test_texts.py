@@ -101,6 +101,19 @@ def test_articles_at_several_addresses_of_a_host_stay(spark):
     assert all(set(story(n)) <= set(got[i]) for i, n in ((6, 6), (7, 6), (8, 8), (9, 8)))
 
 
+def test_template_sections_within_declared_articles_are_deleted(spark):
+    def page(n):
+        return (f"<article><h1>Story {n}</h1><p>As they say</p><div class='entry'><p>It begins with {n}</p><p>All rights reserved</p></div>"
+                "<div class='box'><p>Train with us</p><p>First month free</p></div></article>")
+
+    df = spark.createDataFrame([(n, f"http://a.example/{n}", page(n)) for n in range(4)], "page_id long, url string, html string").coalesce(1)
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    got = {r.page_id: r.text.split("\n\n") for r in main_text(df).collect()}
+    spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert got == {n: [f"Story {n}", "As they say", f"It begins with {n}", "All rights reserved"] for n in range(4)}
+
+
 @pytest.mark.parametrize("others", [0, 300, 20_000])
 def test_licence_wordings_in_tables_of_any_size(spark, others):
     wordings = {
