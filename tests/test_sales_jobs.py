@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from gymlytics import jobs
-from gymlytics.operators import campaigns, recommend, sales
+from gymlytics.operators import campaigns, quality, recommend, sales
 from gymlytics.operators.search_index import SearchIndex
 from gymlytics.sources.seed_csv import load_member_csv
 from gymlytics.sources.tables import club_tables, run_sql_texts
@@ -167,3 +167,14 @@ def test_searches_equal_the_list_pages(spark, data_dir, tmp_path):
         expected |= {(term, "orders", r.order_id) for r in jobs.search_order_lines(spark, folder, term).collect()}
     got = [tuple(r) for r in index.answer(terms).collect()]
     assert len(got) == len(set(got)) and set(got) == expected
+
+
+def test_repeated_submissions_travel_without_their_texts(spark):
+    """Lines with nulls in different columns differ; equal ones with nulls are repeated."""
+    rows = [(1, None, 5, "a", 1.0, 1, "x"), (2, 5, None, "a", 1.0, 1, "x"), (3, None, 5, "a", 1.0, 1, "x"), (4, 5, 5, None, 0.0, 1, "x"),
+            (5, 5, 5, "x", 0.0, 1, None), (6, 5, 5, None, -0.0, 1, "x"), (7, 5, 5, None, 0.0, 2, "x")]
+    df = spark.createDataFrame(rows, "order_id long, customer_id long, employee_id long, description string, price double, amount int, order_date string")
+    repeated = quality.duplicate_order_submissions(df)
+    assert sorted(map(tuple, repeated.collect())) == [(1, [1, 3], 2), (4, [4, 6], 2)]
+    dealt = [line for line in repeated._jdf.queryExecution().executedPlan().toString().split("\n") if "Exchange" in line]
+    assert dealt and not any("description" in line for line in dealt)
