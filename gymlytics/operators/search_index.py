@@ -9,12 +9,15 @@ texts. Parts are stored by hash of their key, so that a search reads the parts i
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gymlytics.functions.text import ascii_lower, contains_pattern, normalize_term, price_text
 from gymlytics.operators.browse import MEMBER_COLUMNS
+from gymlytics.sources.sinks import stored
+from gymlytics.sources.tables import broadcast_if_few, with_known_keys
 
 BUCKETS = 32
 PIECE = 3
@@ -43,28 +46,38 @@ class SearchIndex:
         self.spark, self.folder = spark, folder.rstrip("/")
 
     def build(self, members: DataFrame, order_lines: DataFrame, staff: DataFrame) -> None:
-        """Write the index. Order lines without customer or employee are on no page and left out."""
-        listed = order_lines.join(members.select("customer_id"), "customer_id", "left_semi").join(staff.select("employee_id"), "employee_id", "left_semi")
+        """Write the index. Order lines without customer or employee are on no page and left out.
+
+        The many rows about order lines are written by the tasks that read the lines, a column at a
+        time; only distinct texts are shuffled.
+        """
+        listed = with_known_keys(with_known_keys(order_lines, members, "customer_id"), staff, "employee_id")
         names = [F.col("first_name"), F.col("last_name")]
-        values = (_values(members, "member", "customer_id", [F.col(c) for c in MEMBER_COLUMNS])
-                  .unionByName(_values(members, "buyer", "customer_id", names)).unionByName(_values(staff, "seller", "employee_id", names))
-                  .unionByName(_values(listed, "line", "order_id", [F.col("description"), F.col("amount"), F.col("order_date"), price_text("price")])))
-        people = (listed.select(F.lit("buyer").alias("kind"), F.col("customer_id").alias("person"), "order_id")
-                  .unionByName(listed.select(F.lit("seller").alias("kind"), F.col("employee_id").alias("person"), "order_id")))
+        values = [_values(members, "member", "customer_id", [F.col(c) for c in MEMBER_COLUMNS]),
+                  _values(members, "buyer", "customer_id", names), _values(staff, "seller", "employee_id", names),
+                  *(_values(listed, "line", "order_id", [c]) for c in (F.col("description"), F.col("amount"), F.col("order_date"), price_text("price")))]
+        people = [listed.select(F.lit(kind).alias("kind"), F.col(key).alias("person"), "order_id")
+                  for kind, key in (("buyer", "customer_id"), ("seller", "employee_id"))]
         text_id = F.unhex(F.md5(F.col("text").cast("binary"))).alias("text_id")
-        self._write("places", values.select(text_id, "kind", "key"), "text_id")
+        self._write("places", [v.select(text_id, "kind", "key") for v in values], "text_id")
         self._write("people", people, "person")
-        texts = values.select("text").distinct().select(text_id, "text")
-        self._write("texts", texts, "text_id")
-        self._write("pieces", texts.select(F.explode(pieces(F.col("text"))).alias("piece"), "text_id"), "piece")
+        distinct = reduce(DataFrame.unionByName, (v.select("text").distinct() for v in values)).distinct()
+        self._write("texts", [distinct.select(text_id, "text").repartition("text_id")], "text_id")
+        texts = self.spark.read.parquet(f"{self.folder}/texts")
+        self._write("pieces", [texts.select(F.explode(pieces(F.col("text"))).alias("piece"), "text_id")], "piece")
 
-    def _write(self, part: str, rows: DataFrame, key: str) -> None:
-        (rows.withColumn("bucket", _bucket(key)).repartition("bucket", F.pmod(F.hash(*rows.columns), F.lit(8)))
-         .write.partitionBy("bucket").mode("overwrite").parquet(f"{self.folder}/{part}"))
+    def _write(self, part: str, tables: list[DataFrame], key: str) -> None:
+        """Write a part from tables with the same columns. Every task sorts its own rows into the buckets."""
+        for i, rows in enumerate(tables):
+            (rows.withColumn("bucket", _bucket(key)).sortWithinPartitions("bucket", key)
+             .write.partitionBy("bucket").mode("append" if i else "overwrite").parquet(f"{self.folder}/{part}"))
 
     def _find(self, part: str, keys: DataFrame, key: str) -> DataFrame:
-        """Rows of a part for the given keys; other buckets aren't read."""
-        return keys.withColumn("bucket", _bucket(key)).join(self.spark.read.parquet(f"{self.folder}/{part}"), ["bucket", key]).drop("bucket")
+        """Rows of a part for the given keys; other buckets aren't read, and few keys are sent to the part's rows."""
+        keys = stored(keys.withColumn("bucket", _bucket(key)), "search-keys")
+        buckets = [row.bucket for row in keys.select("bucket").distinct().collect()]
+        rows = self.spark.read.parquet(f"{self.folder}/{part}").where(F.col("bucket").isin(buckets))
+        return broadcast_if_few(keys).join(rows, ["bucket", key]).drop("bucket")
 
     def answer(self, terms: list[str]) -> DataFrame:
         """term, page and id of every row that the list pages would show for each term."""

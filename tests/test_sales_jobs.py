@@ -178,3 +178,17 @@ def test_repeated_submissions_travel_without_their_texts(spark):
     assert sorted(map(tuple, repeated.collect())) == [(1, [1, 3], 2), (4, [4, 6], 2)]
     dealt = [line for line in repeated._jdf.queryExecution().executedPlan().toString().split("\n") if "Exchange" in line]
     assert dealt and not any("description" in line for line in dealt)
+
+
+def _dealt(df):
+    """The shuffles in the plan of df."""
+    return [line for line in df._jdf.queryExecution().executedPlan().toString().split("\n") if "Exchange hashpartitioning" in line]
+
+
+def test_index_shuffles_only_distinct_texts_and_keys(spark, data_dir, tmp_path, monkeypatch):
+    t, written = club_tables(spark, str(data_dir / "sf0.001")), {}
+    index = SearchIndex(spark, str(tmp_path / "index"))
+    write = index._write
+    monkeypatch.setattr(index, "_write", lambda part, tables, key: (written.setdefault(part, tables), write(part, tables, key)))
+    index.build(t.members, t.order_lines, t.staff)
+    assert not any(_dealt(rows) for part in ("places", "people") for rows in written[part])
