@@ -185,6 +185,29 @@ def _dealt(df):
     return [line for line in df._jdf.queryExecution().executedPlan().toString().split("\n") if "Exchange hashpartitioning" in line]
 
 
+def test_sales_lines_are_shuffled_once(spark, data_dir):
+    t = club_tables(spark, str(data_dir / "sf0.001"))
+    cleaned = sales.clean_sales_lines(t.order_lines, t.members, t.staff)
+    with_threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to be sent to the tasks unasked
+    try:
+        assert len(_dealt(cleaned.lines.select("*"))) == len(_dealt(cleaned.quarantine.select("*"))) == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", with_threshold)
+
+
+def test_lines_of_customers_stored_twice(spark, data_dir):
+    """Made-up rows: every row of a customer gives its lines once; a line without a customer is unusable."""
+    t = club_tables(spark, str(data_dir / "sf0.001"))
+    members = spark.createDataFrame([(1, "A", "B", 30, "1990-01-01", "X"), (1, "A", "B", 30, None, "X"), (2, "a", "b ", 30, "1990-01-01", "X")], t.members.schema)
+    staff = t.staff.limit(0).unionByName(spark.createDataFrame([(7, 3)], "employee_id long, department_id int"), allowMissingColumns=True)
+    lines = spark.createDataFrame([(1, 1, 7, "x", 1.0, 1, "2025-01-01"), (2, 2, 7, "x", 1.0, 1, "2025-01-01"), (3, None, 7, "x", 1.0, 1, "2025-01-01"),
+                                   (4, 9, 7, "x", 1.0, 1, None), (5, 2, 7, None, 1.0, 1, "2025-01-01")], t.order_lines.schema)
+    cleaned = sales.clean_sales_lines(lines, members, staff)
+    assert sorted((r.order_id, r.customer_id) for r in cleaned.lines.collect()) == [(1, 1), (1, 1), (2, 1)]
+    assert {r.order_id: r.reasons for r in cleaned.quarantine.collect()} == {3: ["unknown_customer"], 4: ["unknown_customer", "bad_date"]}
+
+
 def test_index_shuffles_only_distinct_texts_and_keys(spark, data_dir, tmp_path, monkeypatch):
     t, written = club_tables(spark, str(data_dir / "sf0.001")), {}
     index = SearchIndex(spark, str(tmp_path / "index"))
