@@ -54,8 +54,8 @@ def slices(batch: pa.RecordBatch, most_bytes: int = BATCH_BYTES) -> Iterator[pa.
         at = end
 
 
-def with_results(df: DataFrame, fields: str, compute: Callable[[pa.RecordBatch], list[pa.Array]]) -> DataFrame:
-    """df with the columns `fields` that `compute` derives from Arrow batches of bounded size.
+def with_results(df: DataFrame, fields: str, compute: Callable[[pa.RecordBatch], list[pa.Array]], most_bytes: int = BATCH_BYTES) -> DataFrame:
+    """df with the columns `fields` that `compute` derives from Arrow batches of about `most_bytes` at most.
 
     A column of df with the name of a result column is replaced.
     """
@@ -64,7 +64,7 @@ def with_results(df: DataFrame, fields: str, compute: Callable[[pa.RecordBatch],
     names = kept.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole)):
+        for batch in (part for whole in batches for part in slices(whole, most_bytes)):
             columns = [batch.column(batch.schema.get_field_index(n)) for n in names]
             yield pa.RecordBatch.from_arrays([*columns, *compute(batch)], names=[*names, *added.names])
 

@@ -23,6 +23,8 @@ from gymlytics.llm.word_memory import WordMemory
 
 PAIRS_AT_ONCE = 2_000_000  # distinct pairs that a task counts before it hands them on
 FREQUENT_PAIRS = 500_000  # pairs at most whose figures every task gets as a table
+KNOWN_WORDS = 300_000  # words whose groups a worker remembers
+TEXT_BYTES = 512 << 10  # of texts aligned at once; their groups and links take several times as much
 
 
 class Aligner:
@@ -46,7 +48,7 @@ class Aligner:
         by_bytes = {pieces[i]: i for i in self.b.byte_ids} | {p: i for i, p in enumerate(pieces) if i not in single}
         self.same = np.array([by_bytes.get(token, -1) if token else -1 for token in tokens])
         self.same_text = [f"{a}|{b}" for a, b in enumerate(self.same.tolist())]
-        self.known = WordMemory(self._words, 400_000)
+        self.known = WordMemory(self._words, KNOWN_WORDS)
 
     def align(self, text: str) -> tuple[str, bytes, bytes, int]:
         """Groups as text, a-ids of tokens with the same bytes as a b-token, other links, and the number of a-tokens."""
@@ -116,7 +118,7 @@ def align_vocabularies(docs: DataFrame, byte_file: str, piece_file: str, text_co
         n_links = [(len(s) + len(o)) // 4 for s, o in zip(same, links)]
         return [*(pa.array(n, pa.int64()) for n in (n_a, n_b, n_groups, n_links)), pa.array(groups, pa.string()), _lists(same), _lists(links)]
 
-    return with_results(docs, "n_a long, n_b long, n_groups long, n_links long, groups string, same array<int>, links array<int>", compute)
+    return with_results(docs, "n_a long, n_b long, n_groups long, n_links long, groups string, same array<int>, links array<int>", compute, TEXT_BYTES)
 
 
 def count_links(aligned: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
